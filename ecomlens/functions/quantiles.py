@@ -4,8 +4,10 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not hold for a third of 100 TB. Here an
 approximate sketch first brackets each wanted rank; only the distinct values
 inside the bracket (a few per ten thousand of the group) are then ranked
-exactly. The sketch's rank error is at most n/accuracy, so the bracket
-``[p - 4/accuracy, p + 4/accuracy]`` always holds the wanted order statistics.
+exactly. The sketch's rank error is at most n/accuracy, so for a group of
+n >= accuracy values the bracket ``[p - 6/accuracy, p + 6/accuracy]`` spans at
+least four ranks beyond that error on each side and always holds the wanted
+order statistics. Smaller groups are ranked whole: they are small.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[st
     if not keys:
         base = base.withColumn("_g", F.lit(0))
         keys = ["_g"]
-    eps = 4.0 / accuracy
+    eps = 6.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
     stats = base.groupBy(*keys).agg(
@@ -44,8 +46,10 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[st
     n = F.col("_n")
     items = []
     for i, p in enumerate(probs):
-        lo = F.col("_min") if lows[i] == 0.0 else F.col("_a")[i]
-        hi = F.col("_max") if highs[i] == 1.0 else F.col("_a")[len(probs) + i]
+        small = n < F.lit(accuracy)
+        lo = F.col("_min") if lows[i] == 0.0 else F.when(small, F.col("_min")).otherwise(F.col("_a")[i])
+        hi = (F.col("_max") if highs[i] == 1.0
+              else F.when(small, F.col("_max")).otherwise(F.col("_a")[len(probs) + i]))
         if method == "linear":
             pos = F.lit(float(p)) * (n - 1)
             k0, k1 = F.floor(pos), F.ceil(pos)

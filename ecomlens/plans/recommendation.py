@@ -17,8 +17,8 @@ ANCHOR_COUNT = 20
 NEIGHBOURS = 50
 
 PRODUCT_FEATURES_SQL = f"""
-SELECT product_id, arg_min(category_id, (event_time, category_id, category_code IS NULL, category_code)) AS category_id,
-       arg_min(category_code, (event_time, category_id, category_code IS NULL, category_code)) AS category_code,
+SELECT product_id, arg_min_null(category_id, (event_time, category_id, category_code IS NULL, category_code)) AS category_id,
+       arg_min_null(category_code, (event_time, category_id, category_code IS NULL, category_code)) AS category_code,
        count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'cart') AS carts,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases, avg(price) AS price,
        min(event_time) AS first_date, max(event_time) AS last_date,
@@ -32,7 +32,7 @@ FROM ({FEATURE_EVENTS_SQL}) GROUP BY product_id
 
 CATEGORY_FEATURES_SQL = f"""
 WITH e AS ({FEATURE_EVENTS_SQL}),
-c AS (SELECT category_id, arg_min(category_code, (event_time, category_code IS NULL, category_code)) AS category_code,
+c AS (SELECT category_id, arg_min_null(category_code, (event_time, category_code IS NULL, category_code)) AS category_code,
              count(DISTINCT product_id) AS number_of_products,
              count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'cart') AS carts,
              count(*) FILTER (WHERE event_type = 'purchase') AS purchases
