@@ -21,6 +21,8 @@ PRICE_BOOST = 0.05
 CONVERSION_SCALE = 0.075
 # A missing user score is this share of the lowest matched one.
 MISSING_USER_SCORE = 0.9
+# Distances equal to this many decimals count as ties, broken by product id.
+DISTANCE_DECIMALS = 12
 # Search grid of the recommender.
 RANK_GRID = (5, 10, 15, 20)
 REG_GRID = (0.005, 0.01, 0.05, 0.1)
@@ -162,7 +164,8 @@ def similar_items_exact(vectors: DataFrame, anchors: DataFrame, k: int = 50) ->
     pairs = vectors.select("product_id", "vector", F.explode(anchor_list).alias("_a"))
     scored = pairs.select(F.col("_a.anchor_id").alias("anchor_id"), "product_id",
                           _distance(F.col("vector"), F.col("_a.anchor_vector")).alias("distance"))
-    return top_k(scored, [F.col("distance"), F.col("product_id")], k, by=["anchor_id"]).select(
+    order = [F.round("distance", DISTANCE_DECIMALS), F.col("product_id")]
+    return top_k(scored, order, k, by=["anchor_id"]).select(
         "anchor_id", F.col("rank").cast("int"), "product_id", "distance")
 
 
@@ -181,8 +184,8 @@ def similar_items(vectors: DataFrame, anchors: DataFrame, k: int = 50, tables: i
     joined = lsh.approxSimilarityJoin(anchor_items, items, float("inf"), distCol="distance")
     pairs = joined.select(F.col("datasetA.product_id").alias("anchor_id"),
                           F.col("datasetB.product_id").alias("product_id"), "distance")
-    return top_k(pairs, [F.col("distance"), F.col("product_id")], k, by=["anchor_id"]).select(
-        "anchor_id", "product_id", "distance")
+    order = [F.round("distance", DISTANCE_DECIMALS), F.col("product_id")]
+    return top_k(pairs, order, k, by=["anchor_id"]).select("anchor_id", "product_id", "distance")
 
 
 def rerank_similar_items(neighbours: DataFrame, product_rates: DataFrame, relative_prices: DataFrame,

@@ -20,6 +20,7 @@ from ecomlens.operators.profiling import long_metrics
 METRICS = ("recency", "frequency", "monetary")
 QUARTILES = (0.25, 0.5, 0.75)
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
+MONEY = "decimal(38,10)"
 
 # Names of the quartile score sums 3..9; sums of 10 and more are 'Lost'.
 QUARTILE_LABELS = {
@@ -43,6 +44,15 @@ SEGMENT_GRID = {
 }
 
 
+def exact_sum(col: str) -> Column:
+    """Sum of money as exact decimals, so every evaluation gives the same double.
+
+    Float sums depend on the order rows arrive in; a total that equals a cut
+    in one evaluation could then miss it in another.
+    """
+    return F.sum(F.col(col).cast(MONEY)).cast("double")
+
+
 def purchase_sessions(purchases: DataFrame) -> DataFrame:
     """One row per purchase session (user_session, user_id); sessions stand in for orders.
 
@@ -51,7 +61,7 @@ def purchase_sessions(purchases: DataFrame) -> DataFrame:
     """
     cols = set(purchases.columns)
     aggs = [F.max("event_time").alias("date_order"), F.count(F.lit(1)).alias("quantity"),
-            F.sum("price").alias("money_spent")]
+            exact_sum("price").alias("money_spent")]
     aggs += [F.max(f"campaign_{i}").alias(f"campaign_{i}") for i in range(1, 6) if f"campaign_{i}" in cols]
     if "start_date" in cols:
         aggs.append(F.min("start_date").alias("dt_customer"))
@@ -64,7 +74,7 @@ def rfm_metrics(sessions: DataFrame, as_of: str) -> DataFrame:
     """Per user: fractional days since the last session, session count, total spend."""
     per_user = sessions.groupBy("user_id").agg(
         F.max("date_order").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-        F.sum("money_spent").alias("monetary"))
+        exact_sum("money_spent").alias("monetary"))
     return per_user.select(
         "user_id", fractional_days(utc_timestamp(as_of), F.col("_last")).alias("recency"),
         "frequency", "monetary")

@@ -140,7 +140,7 @@ a AS (SELECT product_id AS anchor_id, v AS av FROM v ORDER BY purchases DESC, pr
 d AS (SELECT anchor_id, product_id,
              sqrt((v[1] - av[1]) ^ 2 + (v[2] - av[2]) ^ 2 + (v[3] - av[3]) ^ 2) AS distance FROM a, v)
 SELECT anchor_id, CAST(rank AS INTEGER) AS rank, product_id, distance FROM (
-  SELECT *, row_number() OVER (PARTITION BY anchor_id ORDER BY distance, product_id) AS rank FROM d)
+  SELECT *, row_number() OVER (PARTITION BY anchor_id ORDER BY round(distance, 12), product_id) AS rank FROM d)
 WHERE rank <= 50
 """
 

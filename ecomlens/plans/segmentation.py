@@ -15,7 +15,7 @@ from ecomlens.sources import checkpoint, jdbc
 # Purchase sessions of the campaign extract, in DuckDB.
 SESSIONS_SQL = """
 SELECT user_session, user_id, max(try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC')) AS date_order,
-       count(*) AS quantity, sum(price) AS money_spent,
+       count(*) AS quantity, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS money_spent,
        max(campion_1) AS campaign_1, max(campion_2) AS campaign_2, max(campion_3) AS campaign_3,
        max(campion_4) AS campaign_4, max(campion_5) AS campaign_5,
        min(CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE)) AS dt_customer,
@@ -27,7 +27,7 @@ GROUP BY user_session, user_id
 RFM_SQL = f"""
 SELECT user_id,
        (epoch_us(TIMESTAMP '2020-03-01 00:00:00') - epoch_us(max(date_order))) / 86400e6 AS recency,
-       count(*) AS frequency, sum(money_spent) AS monetary
+       count(*) AS frequency, CAST(sum(CAST(money_spent AS DECIMAL(38,10))) AS DOUBLE) AS monetary
 FROM ({SESSIONS_SQL}) GROUP BY user_id
 """
 
@@ -73,7 +73,8 @@ FROM ({SESSIONS_SQL}) s LEFT JOIN ({SEGMENTS_SQL}) g USING (user_id)
 
 CLICK_RFM_SQL = """
 SELECT user_id, (epoch_us(TIMESTAMP '2020-03-01 00:00:00') - epoch_us(max(t))) / 86400e6 AS recency,
-       count(DISTINCT user_session) AS frequency, sum(price) AS monetary
+       count(DISTINCT user_session) AS frequency,
+       CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS monetary
 FROM (SELECT try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS t, * EXCLUDE (event_time) FROM clickstream)
 WHERE event_type = 'purchase' AND t IS NOT NULL AND user_session IS NOT NULL
 GROUP BY user_id

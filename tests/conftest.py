@@ -29,3 +29,10 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+def pytest_configure(config):
+    import sys
+    here = os.path.dirname(__file__)
+    if here not in sys.path:
+        sys.path.insert(0, here)
