@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
@@ -170,22 +170,32 @@ def similar_items_exact(vectors: DataFrame, anchors: DataFrame, k: int = 50) ->
 
 
 def similar_items(vectors: DataFrame, anchors: DataFrame, k: int = 50, tables: int = 5,
-                  bucket: float = 0.1, seed: int = 42) -> DataFrame:
-    """Approximate k nearest products per anchor with random-projection LSH.
-
-    Only products sharing a hash bucket with an anchor in some table are
-    compared, so the work scales with bucket sizes, not products times
-    anchors. Returned distances are exact.
+                  bucket: float = 0.1, probes: int = 1, seed: int = 42) -> DataFrame:
+    """Approximate k nearest products per anchor with multi-probe random-projection LSH.
+
+    Each product gets one bucket per hash table. An anchor is compared only
+    with products in its own bucket or within ``probes`` buckets of it in some
+    table, found by an equi-join on (table, bucket), so the work scales with
+    bucket sizes rather than products times anchors. Returned distances are
+    exact; probing neighbouring buckets lifts recall at the same table count.
     """
-    items = vectors.select("product_id", array_to_vector("vector").alias("features"))
+    items = vectors.select("product_id", "vector", array_to_vector("vector").alias("features"))
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket,
                                       numHashTables=tables, seed=seed).fit(items)
-    anchor_items = items.join(anchors.select("product_id"), "product_id")
-    joined = lsh.approxSimilarityJoin(anchor_items, items, float("inf"), distCol="distance")
-    pairs = joined.select(F.col("datasetA.product_id").alias("anchor_id"),
-                          F.col("datasetB.product_id").alias("product_id"), "distance")
+    keys = lsh.transform(items).select(
+        "product_id", "vector", F.posexplode("hashes").alias("table", "h")).select(
+        "product_id", "vector", "table", vector_to_array("h")[0].cast("long").alias("bucket"))
+    offsets = F.array(*[F.lit(o) for o in range(-probes, probes + 1)])
+    probe = (keys.join(anchors.select("product_id"), "product_id")
+             .select(F.col("product_id").alias("anchor_id"), F.col("vector").alias("anchor_vector"), "table",
+                     F.explode(F.transform(offsets, lambda o: F.col("bucket") + o)).alias("bucket")))
+    pairs = (probe.join(keys, ["table", "bucket"])
+             .select("anchor_id", "anchor_vector", "product_id", "vector")
+             .dropDuplicates(["anchor_id", "product_id"]))
+    scored = pairs.select("anchor_id", "product_id",
+                          _distance(F.col("vector"), F.col("anchor_vector")).alias("distance"))
     order = [F.round("distance", DISTANCE_DECIMALS), F.col("product_id")]
-    return top_k(pairs, order, k, by=["anchor_id"]).select("anchor_id", "product_id", "distance")
+    return top_k(scored, order, k, by=["anchor_id"]).select("anchor_id", "product_id", "distance")
 
 
 def rerank_similar_items(neighbours: DataFrame, product_rates: DataFrame, relative_prices: DataFrame,
