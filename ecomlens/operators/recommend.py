@@ -35,10 +35,21 @@ def split_flag(*cols: str, seed: int, share: float) -> Column:
     return h < F.lit(int(round(share * 1_000_000)))
 
 
-def _als(rank=10, reg=0.1, alpha=0.0, seed=42, max_iter=10) -> ALS:
+def _als(rank=10, reg=0.1, alpha=0.0, seed=42, max_iter=10, blocks=None) -> ALS:
+    """Implicit, non-negative ALS; factor blocks default to the cluster's parallelism."""
+    if blocks is None:
+        from pyspark import SparkContext
+        blocks = max(1, SparkContext.getOrCreate().defaultParallelism)
     return ALS(rank=rank, regParam=reg, alpha=alpha, implicitPrefs=True, nonnegative=True,
                coldStartStrategy="drop", userCol="user_id", itemCol="product_id",
-               ratingCol="interaction", seed=seed, maxIter=max_iter)
+               ratingCol="interaction", seed=seed, maxIter=max_iter,
+               numUserBlocks=blocks, numItemBlocks=blocks)
+
+
+def als_input(matrix: DataFrame) -> DataFrame:
+    """The matrix with 32-bit ids, as ALS needs, kept for the passes of a fit and its checks."""
+    return matrix.select(F.col("user_id").cast("int").alias("user_id"),
+                         F.col("product_id").cast("int").alias("product_id"), "interaction").persist()
 
 
 def split_matrix(matrix: DataFrame, seed: int = 42, test: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -50,9 +61,7 @@ def split_matrix(matrix: DataFrame, seed: int = 42, test: float = 0.2) -> tuple[
 def train_recommender(matrix: DataFrame, rank: int = 10, reg: float = 0.1, alpha: float = 0.0,
                       seed: int = 42, test: float = 0.2) -> tuple[ALSModel, DataFrame, DataFrame]:
     """Implicit, non-negative ALS on the training part; returns model, train and test pairs."""
-    cols = matrix.select(F.col("user_id").cast("int").alias("user_id"),
-                         F.col("product_id").cast("int").alias("product_id"), "interaction")
-    train, test_part = split_matrix(cols, seed, test)
+    train, test_part = split_matrix(als_input(matrix), seed, test)
     model = _als(rank, reg, alpha, seed).fit(train)
     return model, train, test_part
 
@@ -73,8 +82,7 @@ def evaluate_recommender(model: ALSModel, test_pairs: DataFrame) -> DataFrame:
 def tune_recommender(matrix: DataFrame, folds: int = 5, seed: int = 42, parallelism: int = 8,
                      ranks=RANK_GRID, regs=REG_GRID, alphas=ALPHA_GRID) -> DataFrame:
     """Mean k-fold RMSE of every (rank, reg, alpha); ``best`` marks the lowest."""
-    cols = matrix.select(F.col("user_id").cast("int").alias("user_id"),
-                         F.col("product_id").cast("int").alias("product_id"), "interaction")
+    cols = als_input(matrix)
     als = _als(seed=seed)
     grid = (ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs))
             .addGrid(als.alpha, list(alphas)).build())
