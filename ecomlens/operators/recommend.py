@@ -46,6 +46,15 @@ def _als(rank=10, reg=0.1, alpha=0.0, seed=42, max_iter=10, blocks=None) -> ALS:
                numUserBlocks=blocks, numItemBlocks=blocks)
 
 
+PAIRS_PER_BLOCK = 50_000
+
+
+def als_blocks(pairs: DataFrame) -> int:
+    """Factor blocks for a fit: one per 50,000 pairs, at most the cluster's parallelism."""
+    parallelism = max(1, pairs.sparkSession.sparkContext.defaultParallelism)
+    return max(1, min(parallelism, math.ceil(pairs.count() / PAIRS_PER_BLOCK)))
+
+
 def als_input(matrix: DataFrame) -> DataFrame:
     """The matrix with 32-bit ids, as ALS needs, kept for the passes of a fit and its checks."""
     return matrix.select(F.col("user_id").cast("int").alias("user_id"),
@@ -61,8 +70,9 @@ def split_matrix(matrix: DataFrame, seed: int = 42, test: float = 0.2) -> tuple[
 def train_recommender(matrix: DataFrame, rank: int = 10, reg: float = 0.1, alpha: float = 0.0,
                       seed: int = 42, test: float = 0.2) -> tuple[ALSModel, DataFrame, DataFrame]:
     """Implicit, non-negative ALS on the training part; returns model, train and test pairs."""
-    train, test_part = split_matrix(als_input(matrix), seed, test)
-    model = _als(rank, reg, alpha, seed).fit(train)
+    pairs = als_input(matrix)
+    train, test_part = split_matrix(pairs, seed, test)
+    model = _als(rank, reg, alpha, seed, blocks=als_blocks(pairs)).fit(train)
     return model, train, test_part
 
 
@@ -83,7 +93,7 @@ def tune_recommender(matrix: DataFrame, folds: int = 5, seed: int = 42, parallel
                      ranks=RANK_GRID, regs=REG_GRID, alphas=ALPHA_GRID) -> DataFrame:
     """Mean k-fold RMSE of every (rank, reg, alpha); ``best`` marks the lowest."""
     cols = als_input(matrix)
-    als = _als(seed=seed)
+    als = _als(seed=seed, blocks=als_blocks(cols))
     grid = (ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs))
             .addGrid(als.alpha, list(alphas)).build())
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="interaction", predictionCol="prediction")
