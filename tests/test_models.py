@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecomlens.operators import clv, recommend
+from ecomlens.operators import clv
 from ecomlens.plans import churn as churn_plans
 from ecomlens.plans import recommendation
 
