@@ -112,11 +112,10 @@ def recommend_for_users(model: ALSModel, users: DataFrame, k: int = 500) -> Data
     """Top-k products per known user, rank 1 best, ties by smaller product id."""
     subset = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
     recs = model.recommendForUserSubset(subset, k)
-    ordered = F.array_sort(recs["recommendations"], lambda l, r: F.when(
-        l["rating"] > r["rating"], -1).when(l["rating"] < r["rating"], 1)
-        .when(l["product_id"] < r["product_id"], -1).when(l["product_id"] > r["product_id"], 1)
-        .otherwise(0))
-    return recs.select("user_id", F.posexplode(ordered).alias("pos", "item")).select(
+    # Native struct ordering: highest rating first, then smaller product id.
+    keyed = F.transform(recs["recommendations"], lambda r: F.struct(
+        (-r["rating"]).alias("neg_rating"), r["product_id"].alias("product_id"), r["rating"].alias("rating")))
+    return recs.select("user_id", F.posexplode(F.sort_array(keyed)).alias("pos", "item")).select(
         F.col("user_id").cast("long").alias("user_id"), (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("item.product_id").cast("long").alias("product_id"),
         F.col("item.rating").cast("double").alias("rating"))
