@@ -2,9 +2,13 @@
 
 Each micro-batch is decoded once, then written to every table under its
 batch id. Facts and rejects are overwritten per batch, so a batch replayed
-after a failure replaces its own output; dimensions are merged into a new
-version per batch, keeping the latest row per key. The checkpoint records
-which input was consumed, so a restart neither repeats nor loses messages.
+after a failure replaces its own output. Dimensions are stored in hash
+buckets of their key; a batch merges its rows only into the buckets its keys
+fall in, keeping the latest row per key, so a batch costs its own size plus
+those buckets rather than a rewrite of the whole dimension. Keeping the
+latest row is idempotent, so a replayed batch merges to the same result. The
+checkpoint records which input was consumed, so a restart neither repeats
+nor loses messages.
 """
 
 from __future__ import annotations
@@ -42,30 +46,36 @@ def _latest_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{c}").alias(c) for c in _ORDER + cols])
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _exists(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_dimension(spark: SparkSession, out: str, name: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a dimension (older than ``before`` when given)."""
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_dimension(spark: SparkSession, out: str, name: str) -> DataFrame | None:
+    """The current dimension table, or None before the first batch."""
     folder = f"{out}/{name}"
-    versions = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not versions:
+    if not _exists(spark, folder):
         return None
-    return spark.read.parquet(f"{folder}/v={versions[-1]}")
+    return spark.read.parquet(folder).drop("bucket")
 
 
-def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def _merge_dimension(spark: SparkSession, rows: DataFrame, out: str, name: str, buckets: int) -> None:
+    key = DIMENSIONS[name]
+    folder = f"{out}/{name}"
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if _exists(spark, folder):
+        touched = rows.select("bucket").distinct()
+        current = spark.read.parquet(folder).join(F.broadcast(touched), "bucket")
+        rows = current.unionByName(rows)
+    # Written to the checkpoint folder first: the overwrite below replaces files the merge reads.
+    merged = _latest_per_key(rows.drop("bucket"), key).withColumn(
+        "bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(folder))
+
+
+def write_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 64) -> None:
     """Fan one micro-batch out to rejects, facts and merged dimensions."""
     spark = batch.sparkSession
     parsed = wh.parse_change_events(batch).persist()
@@ -76,10 +86,7 @@ def write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         wh.transaction_fact(events).write.mode("overwrite").parquet(f"{out}/transaction_fact/batch={batch_id}")
         wh.campaign_fact(events).write.mode("overwrite").parquet(f"{out}/campaign_fact/batch={batch_id}")
         for name, rows in _dimension_rows(events).items():
-            key = DIMENSIONS[name]
-            current = read_dimension(spark, out, name, before=batch_id)
-            merged = rows if current is None else current.unionByName(rows)
-            _latest_per_key(merged, key).write.mode("overwrite").parquet(f"{out}/{name}/v={batch_id}")
+            _merge_dimension(spark, rows, out, name, buckets)
     finally:
         parsed.unpersist()
 

@@ -53,3 +53,20 @@ def test_serving_emits_top_three_for_known_users_only(spark, odd):
 def test_transaction_feed_iso_times(spark, odd):
     rows = streams.transaction_feed_stream(spark, odd).limit(20).collect()
     assert rows and all(len(r["event_time"]) == 19 and r["event_time"][10] == "T" for r in rows if r["event_time"])
+
+
+def test_dimensions_merge_across_batches_like_one_batch(spark, odd):
+    from ecomlens.session import run_folder
+    from ecomlens.streaming import star_schema
+    raw = read_table(spark, odd, "change_events")
+    out = run_folder(spark, "dimension-merge")
+    star_schema.write_batch(raw.where("msg_offset % 2 = 0"), 0, out, buckets=4)
+    star_schema.write_batch(raw.where("msg_offset % 2 = 1"), 1, out, buckets=4)
+    star_schema.write_batch(raw.where("msg_offset % 2 = 1"), 1, out, buckets=4)
+    events = wh.decode_change_events(raw, keep=("msg_time",))
+    for name, batch, cols in (
+            ("customer_dimension", wh.customer_dimension(events), ["customer_id", "city", "phone", "gender"]),
+            ("product_dimension", wh.product_dimension(events), ["product_id", "category_code", "price", "price_range"]),
+            ("time_dimension", wh.time_dimension(events), ["time_id", "week_of_year"])):
+        merged = star_schema.read_dimension(spark, out, name)
+        assert _keys(merged, cols) == _keys(batch, cols)
