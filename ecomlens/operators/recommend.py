@@ -242,16 +242,25 @@ def hybrid_scores(item_scores: DataFrame, user_scores: DataFrame, users: DataFra
 
     Every user meets every item row; the item rows (anchors times their
     neighbours) are gathered into one scalar array, so they must be a
-    bounded set. A missing user score is 0.9 times the lowest matched one of
-    the same (user, anchor); with none matched the item score stands alone.
+    bounded set. User scores are first cut to the products of those rows and
+    gathered per user (at most one entry per item product), so the grid of
+    users times item rows is built after the user-keyed join and never
+    shuffled; the per-(user, anchor) minimum reuses the user partitioning.
+    A missing user score is 0.9 times the lowest matched one of the same
+    (user, anchor); with none matched the item score stands alone.
     """
-    items = item_scores.agg(F.collect_list(F.struct(
-        "anchor_id", "product_id", F.col("recommendation_score").alias("item_score")))).scalar()
-    grid = users.select("user_id").distinct().select("user_id", F.explode(items).alias("_i")).select(
-        "user_id", "_i.anchor_id", "_i.product_id", "_i.item_score")
-    us = user_scores.select("user_id", "product_id", F.col("recommendation_score").alias("user_score"))
-    joined = grid.join(us, ["user_id", "product_id"], "left")
+    rows = item_scores.select("anchor_id", "product_id", F.col("recommendation_score").alias("item_score"))
+    items = rows.agg(F.collect_list(F.struct("anchor_id", "product_id", "item_score"))).scalar()
+    products = rows.select("product_id").distinct()
+    scored = (user_scores.select("user_id", "product_id", F.col("recommendation_score").alias("user_score"))
+              .join(F.broadcast(products), "product_id")
+              .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("product_id", "user_score")))
+                                      .alias("_scores")))
+    grid = (users.select("user_id").distinct().join(scored, "user_id", "left")
+            .select("user_id", "_scores", F.explode(items).alias("_i"))
+            .select("user_id", "_i.anchor_id", "_i.product_id", "_i.item_score",
+                    F.element_at("_scores", F.col("_i.product_id")).alias("user_score")))
     lowest = F.min("user_score").over(Window.partitionBy("user_id", "anchor_id"))
     filled = F.coalesce(F.col("user_score"), F.lit(MISSING_USER_SCORE) * lowest)
     hybrid = F.when(filled.isNull(), F.col("item_score")).otherwise((F.col("item_score") + filled) / 2)
-    return joined.select("user_id", "anchor_id", "product_id", hybrid.alias("hybrid_score"))
+    return grid.select("user_id", "anchor_id", "product_id", hybrid.alias("hybrid_score"))
