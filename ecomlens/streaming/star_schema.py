@@ -64,13 +64,16 @@ def _merge_dimension(spark: SparkSession, rows: DataFrame, out: str, name: str,
     key = DIMENSIONS[name]
     folder = f"{out}/{name}"
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if _exists(spark, folder):
+    existing = _exists(spark, folder)
+    if existing:
         touched = rows.select("bucket").distinct()
         current = spark.read.parquet(folder).join(F.broadcast(touched), "bucket")
         rows = current.unionByName(rows)
-    # Written to the checkpoint folder first: the overwrite below replaces files the merge reads.
     merged = _latest_per_key(rows.drop("bucket"), key).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")).checkpoint()
+        "bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if existing:
+        # Written to the checkpoint folder first: the overwrite below replaces files the merge reads.
+        merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(folder))
 
@@ -91,9 +94,14 @@ def write_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 64) ->
         parsed.unpersist()
 
 
-def stream_star_schema(stream: DataFrame, out: str, checkpoint: str):
-    """Start the fan-out query; call ``awaitTermination`` or ``processAllAvailable`` on the result."""
-    return (stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, out))
+def stream_star_schema(stream: DataFrame, out: str, checkpoint: str, buckets: int = 64):
+    """Start the fan-out query; call ``awaitTermination`` or ``processAllAvailable`` on the result.
+
+    ``buckets`` fixes the dimension layout and must stay the same across
+    restarts; more buckets make each batch's merge touch less of a large
+    dimension, fewer make small dimensions cheaper to write.
+    """
+    return (stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, out, buckets))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
