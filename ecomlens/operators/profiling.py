@@ -111,3 +111,24 @@ def metric_histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Data
         "metric", "bin", (F.col("_lo") + (F.col("bin") - 1) * width).alias("lo"),
         F.when(F.col("_hi") == F.col("_lo"), F.col("_hi"))
         .otherwise(F.col("_lo") + F.col("bin") * width).alias("hi"), "users")
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per UTC day: sessions that viewed, carted and bought, and the step conversions.
+
+    A session is (user_session, user_id) on one day; sessions without an id
+    are left out. Sessions are first reduced to three flags, so each day's
+    counts are sums over small rows.
+    """
+    flags = (events.where(F.col("event_time").isNotNull() & F.col("user_session").isNotNull())
+             .groupBy(F.to_date("event_time").alias("event_date"), "user_session", "user_id")
+             .agg(F.max((F.col("event_type") == "view").cast("int")).alias("v"),
+                  F.max((F.col("event_type") == "cart").cast("int")).alias("c"),
+                  F.max((F.col("event_type") == "purchase").cast("int")).alias("p")))
+    daily = flags.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("v").cast("long").alias("viewing_sessions"),
+        F.sum("c").cast("long").alias("carting_sessions"), F.sum("p").cast("long").alias("buying_sessions"))
+    return daily.select(
+        "event_date", "sessions", "viewing_sessions", "carting_sessions", "buying_sessions",
+        F.try_divide(F.col("carting_sessions"), F.col("viewing_sessions")).alias("cart_rate"),
+        F.try_divide(F.col("buying_sessions"), F.col("carting_sessions")).alias("purchase_rate"))

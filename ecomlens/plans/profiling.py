@@ -238,3 +238,21 @@ SELECT * FROM (
         FROM ({PAIR_COUNTS_SQL})))
 WHERE rank <= 20
 """
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sessions that viewed, carted and bought, with step conversion rates."""
+    return profiling.session_funnel(inputs.normalized_clickstream(spark, folder))
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH f AS (SELECT CAST(event_time AS DATE) AS event_date, user_session, user_id,
+                  max(CAST(event_type = 'view' AS INTEGER)) AS v, max(CAST(event_type = 'cart' AS INTEGER)) AS c,
+                  max(CAST(event_type = 'purchase' AS INTEGER)) AS p
+           FROM ({EVENTS_SQL}) WHERE event_time IS NOT NULL AND user_session IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT event_date, count(*) AS sessions, sum(v) AS viewing_sessions, sum(c) AS carting_sessions,
+             sum(p) AS buying_sessions FROM f GROUP BY event_date)
+SELECT *, carting_sessions / nullif(viewing_sessions, 0) AS cart_rate,
+       buying_sessions / nullif(carting_sessions, 0) AS purchase_rate
+FROM d
+"""

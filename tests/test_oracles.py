@@ -24,6 +24,7 @@ CASES = {
     "global_rates": (profiling.global_rates, profiling.GLOBAL_RATES_SQL),
     "top_carted_pairs": (profiling.top_carted_pairs, profiling.TOP_CARTED_PAIRS_SQL),
     "user_history_top": (profiling.user_history_top, profiling.USER_HISTORY_TOP_SQL),
+    "session_funnel": (profiling.session_funnel, profiling.SESSION_FUNNEL_SQL),
     "purchase_sessions": (segmentation.purchase_sessions, segmentation.PURCHASE_SESSIONS_SQL),
     "rfm_metrics": (segmentation.rfm_metrics, segmentation.RFM_METRICS_SQL),
     "rfm_cutpoints": (segmentation.rfm_cutpoints, segmentation.RFM_CUTPOINTS_SQL),
