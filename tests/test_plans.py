@@ -8,7 +8,7 @@ from ecomlens.plans import churn, lifetime, profiling, recommendation, segmentat
 
 PLANNED = [
     profiling.normalize_events, profiling.dedupe_carts, profiling.null_counts, profiling.event_mix,
-    profiling.cardinalities, profiling.daily_sessions, profiling.pair_counts, profiling.user_history_top,
+    profiling.cardinalities, profiling.daily_sessions, profiling.session_funnel, profiling.pair_counts, profiling.user_history_top,
     segmentation.purchase_sessions, segmentation.rfm_segments, segmentation.deal_distribution,
     segmentation.describe_rfm_metrics, segmentation.rfm_metric_histogram, segmentation.rfm_label_summary,
     lifetime.clv_inputs, lifetime.expected_purchases, lifetime.lifetime_value, lifetime.profitability_profile,
