@@ -15,6 +15,7 @@ from ecomlens.llm import hashing, linking
 
 SHINGLE_CHARS = 6
 BANDS, BAND_ROWS = 14, 5
+FILTER_BITS = 1 << 27
 NEWLINE = 10
 
 
@@ -99,27 +100,43 @@ def band_rows(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "bucket long, id long")
 
 
-def _line_sets(wanted: DataFrame) -> DataFrame:
-    """``id, items``: distinct character shingles of the lines numbered ``lines`` of each text."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every id set. Its size is fixed; more ids only make it less selective."""
+    place = F.col("id").bitwiseAND(FILTER_BITS - 1)
+    parts = (ids.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(32767).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    marked = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in parts:
+        marked[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return marked
+
+
+def _line_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, items``: the bytes of the lines in ``ids``, once each, and of a few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in hashing.chunks(batch["text"]):
-                starts, ends, counts = line_spans(data, offsets)
-                before = np.cumsum(counts) - counts
-                lines = batch["lines"].slice(row, len(counts))
-                picked = lines.flatten().to_numpy() + np.repeat(before, lines.value_lengths().to_numpy())
-                sums = hashing.running_sum(data)
-                for low in range(0, len(picked), hashing.CHUNK_TEXTS):
-                    some = picked[low:low + hashing.CHUNK_TEXTS]
-                    values, sizes = line_shingles(data, sums, starts[some], ends[some])
-                    rows, values = hashing.distinct_per_row(np.repeat(np.arange(len(some)), sizes), values)
-                    cuts = np.searchsorted(rows, np.arange(len(some) + 1)).astype(np.int32)
-                    keys = hashing.span_hashes(sums, starts[some], ends[some]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64)))],
-                        ["id", "items"])
+            for _, data, offsets in hashing.chunks(batch["text"]):
+                _, _, starts, ends = filled_lines(data, offsets)
+                keys, one = np.unique(hashing.span_hashes(hashing.running_sum(data), starts, ends), return_index=True)
+                place = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                wanted = (shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                texts = [data[a:b].tobytes() for a, b in zip(starts[one[wanted]], ends[one[wanted]], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[wanted].view(np.int64)), pa.array(texts, pa.binary())],
+                                                 ["id", "items"])
+
+    found = docs.select("text").mapInArrow(pick, "id long, items binary")
+    return found.join(ids, "id", "left_semi").groupBy("id").agg(F.first("items").alias("items"))
+
 
-    return wanted.select("text", "lines").mapInArrow(gather, "id long, items array<long>")
+def _shingle_sets(lines: pd.Series) -> list[np.ndarray]:
+    """The distinct character shingles of each line."""
+    data = np.frombuffer(b"".join(lines), dtype=np.uint8)
+    ends = np.cumsum(lines.map(len).to_numpy())
+    values, counts = line_shingles(data, hashing.running_sum(data), np.append(0, ends[:-1]), ends)
+    cuts = np.cumsum(counts)[:-1]
+    return [np.unique(part) for part in np.split(values, cuts)]
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -129,16 +146,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``percent`` / 100. Of all lines that links connect, the first stays: smallest doc_id, then smallest
     number. Lines with nothing but white space are never removed.
     """
+    hashing.small_batches(docs)
     lines = linking.save(line_keys(docs), "lines")
     bucket = Window.partitionBy("bucket")
     likely = (band_rows(docs).withColumn("a", F.min("id").over(bucket)).where("a <> id")
               .select("a", F.col("id").alias("b")))
     groups = linking.save(linking.components(likely).withColumnRenamed("component_id", "group_id"), "groups")
-    places = (lines.join(groups.select(F.col("id").alias("line")), "line").groupBy("line")
-              .agg(F.min(F.struct("doc_id", "line_no")).alias("at")))
-    wanted = places.groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("lines"))
-    sets = _line_sets(docs.select("doc_id", "text").join(wanted, "doc_id"))
-    found = linking.components(linking.confirmed_links(sets.join(linking.dealt_in_blocks(groups), "id"), percent))
+    dealt = _line_texts(docs, groups.select("id")).join(linking.dealt_in_blocks(groups), "id")
+    found = linking.components(linking.confirmed_links(dealt, percent, _shingle_sets))
     named = lines.join(found.withColumnRenamed("id", "line"), "line", "left").select(
         F.coalesce("component_id", "line").alias("line"), "doc_id", "line_no")
     first = (named.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"))

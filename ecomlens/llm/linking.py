@@ -9,7 +9,7 @@ task emits at most one link for each of its rows. Nothing is sampled or capped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -102,14 +102,16 @@ def candidate_groups(items: DataFrame, samples: int = 0) -> DataFrame:
         sketches = items.select("id", "sketch")
         pairs = (met.select("id", "pivot").distinct().join(sketches, "id")
                  .join(sketches.select(F.col("id").alias("pivot"), F.col("sketch").alias("other")), "pivot"))
-        bits = 64 * int(items.select(F.size("sketch")).head()[0]) if turn == 0 else bits
+        if met.isEmpty():
+            break
+        bits = 64 * items.select(F.size("sketch")).head()[0]
         pairs = save(pairs.select("id", "pivot", similarity_from_sketches("sketch", "other", samples, bits)
                                   .alias("near")), "estimates")
         found = pairs.where(F.col("near") >= LINK_BITS).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
         links = found if links is None else links.union(found)
         rows = met.join(pairs.where(F.col("near") < LEAVE_BITS), ["id", "pivot"]).select("id", "bucket")
-        if met.isEmpty():
-            break
+    if links is None:
+        links = items.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     return components(links).withColumnRenamed("component_id", "group_id")
 
 
@@ -170,14 +172,16 @@ def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
     return counts
 
 
-def confirmed_links(dealt: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(dealt: DataFrame, percent: int,
+                    to_sets: Callable[[pd.Series], list[np.ndarray]] = list) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets whose Jaccard similarity is at least ``percent`` / 100.
 
-    ``dealt`` has ``id``, ``block`` and ``items`` (the full set, as distinct longs).
+    ``dealt`` has ``id``, ``block`` and ``items``: the full set, as distinct longs, or whatever
+    ``to_sets`` makes sets of.
     """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")
-        ids, sets = rows["id"].to_numpy(), list(rows["items"])
+        ids, sets = rows["id"].to_numpy(), to_sets(rows["items"])
         both = shared_counts(sets)
         sizes = np.array([len(s) for s in sets], dtype=np.float64)
         near = spanning_links(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
