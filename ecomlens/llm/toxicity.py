@@ -41,7 +41,7 @@ def _distinct(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.
 class FtrlProximal:
     """Online logistic regression with a learning rate for each weight and an L1 term that keeps most at zero."""
 
-    def __init__(self, size: int, alpha: float = 1.0, beta: float = 1.0, l1: float = 5.0, l2: float = 0.1) -> None:
+    def __init__(self, size: int, alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1) -> None:
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(size), np.zeros(size)
         self.bias, self.bias_n = 0.0, 0.0
@@ -63,13 +63,13 @@ class FtrlProximal:
         self.bias -= self.alpha * error / (self.beta + np.sqrt(self.bias_n))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS,
-                 passes: int = 3) -> tuple[float, np.ndarray, np.ndarray]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> tuple[float, np.ndarray, np.ndarray]:
     """(bias, weight numbers, weights) learned from ``labels`` (``doc_id``, ``toxic``) and the texts they name.
 
     At most ``fit_documents`` labelled documents are used, chosen by a hash of their id. Labels that are null count
     as absent. Only weights other than zero are returned. Without labels, the bias says nothing is toxic.
     """
+    hashing.small_batches(docs)
     turn = F.xxhash64("doc_id")
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
               .orderBy(turn, "toxic").limit(fit_documents))
@@ -85,18 +85,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
                      pa.ListArray.from_arrays(pa.array(cuts), pa.array(features.astype(np.int32)))],
                     ["doc_id", "toxic", "features"])
 
-    def learn(examples: pd.DataFrame) -> pd.DataFrame:
-        examples = examples.sort_values("turn")
-        model = FtrlProximal(WEIGHTS)
-        for _ in range(passes):
-            for features, label in zip(examples["features"], examples["toxic"], strict=True):
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, seen = FtrlProximal(WEIGHTS), 0
+        for batch in batches:
+            seen += len(batch)
+            for features, label in zip(batch["features"], batch["toxic"], strict=True):
                 model.learn(features, int(label))
+        if not seen:
+            return
         weights = model.weights()
         used = np.flatnonzero(weights)
-        return pd.DataFrame({"number": np.append(used, -1), "weight": np.append(weights[used], model.bias)})
+        yield pd.DataFrame({"number": np.append(used, -1), "weight": np.append(weights[used], model.bias)})
 
-    features = texts.mapInArrow(extract, "doc_id long, toxic int, features array<int>").withColumn("turn", turn)
-    found = features.groupBy().applyInPandas(learn, "number long, weight double").toPandas()
+    # One task takes the bounded sample in a fixed order, a batch at a time.
+    features = (texts.mapInArrow(extract, "doc_id long, toxic int, features array<int>")
+                .repartition(1).sortWithinPartitions(turn, "toxic"))
+    found = features.mapInPandas(learn, "number long, weight double").toPandas()
     if not len(found):
         return -20.0, np.zeros(0, np.int64), np.zeros(0)
     bias = found["number"] == -1
@@ -109,6 +113,7 @@ def score_toxicity(docs: DataFrame, model: tuple[float, np.ndarray, np.ndarray])
 
     Other columns pass unchanged, but for an own ``toxicity``.
     """
+    hashing.small_batches(docs)
     docs = docs.drop("toxicity")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
