@@ -1,6 +1,6 @@
 """Vectorised hashing of words and byte strings inside Arrow batches.
 
-A batch of texts is cut into chunks of about a megabyte, so that memory stays
+A batch of texts is cut into chunks of about 256 kB, so that memory stays
 bounded whatever the batch holds. Within a chunk every byte string is hashed
 from one running sum: with ``S[i] = sum(T[b_j] * P**j for j < i)`` modulo 2**64,
 the string from ``s`` to ``e`` hashes to ``(S[e] - S[s]) * P**-s``.
@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 1 << 20
+BATCH_ROWS = 1000
+CHUNK_BYTES = 1 << 18
 CHUNK_TEXTS = 4096
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -27,6 +29,16 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[int, np.ndarray] = {}
 
 
+def small_batches(docs: DataFrame) -> None:
+    """Let the session of ``docs`` hand texts to Python workers in batches of at most ``BATCH_ROWS`` rows.
+
+    Texts are long rows: at the usual batch size a few tasks would fill an executor.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        docs.sparkSession.conf.set(setting, BATCH_ROWS)
+
+
 def _power_table(base: int, size: int) -> np.ndarray:
     """``base**i`` modulo 2**64 for ``i < size``, grown by doubling and kept per process."""
     table = _powers.get(base)
@@ -67,6 +79,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         last = min(max(last, first + 1), first + CHUNK_TEXTS, rows)
         yield first, data[at[first]:at[last]], at[first:last + 1] - at[first]
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def running_sum(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ecomlens.llm import linking
+from ecomlens.llm import hashing, linking
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -33,7 +33,6 @@ def token_encoder(path: str) -> Callable[[str], np.ndarray]:
     Texts of common Latin characters go through ``tiktoken`` with the same vocabulary, which gives the same
     ids in a third of the time; others, and those that hold special tokens, through ``tokenizers``.
     """
-    tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = [token["content"] for token in content["added_tokens"]]
@@ -44,9 +43,13 @@ def token_encoder(path: str) -> Callable[[str], np.ndarray]:
              if token not in special}
     fast = tiktoken.Encoding("fast", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @lru_cache(maxsize=1)
+    def tokenizer() -> Tokenizer:
+        return Tokenizer.from_file(path)
+
     def encode(text: str) -> np.ndarray:
         if UNUSUAL.search(text) or any(token in text for token in special):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return fast.encode_to_numpy(text, disallowed_special=())
 
     return encode
@@ -59,6 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     over. ``start`` counts the tokens before the piece and ``ids`` holds little-endian unsigned 32-bit
     numbers. Null counts as an empty text, which is one piece of one token.
     """
+    hashing.small_batches(docs)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_encoder(tokenizer_path)
         for batch in batches:
@@ -78,6 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
                     [part["doc_id"].take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                      pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(blobs, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids binary")
