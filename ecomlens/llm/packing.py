@@ -140,15 +140,22 @@ def best_fit_patterns(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ..
 
 
 def packing_plan(counts: np.ndarray, size: int) -> pd.DataFrame:
-    """Where the pieces of each length go: those ranked ``low`` to ``high`` start at ``offset`` of one sequence each."""
+    """Where the pieces of each length go: those ranked ``low`` to ``high`` start at ``offset`` of one sequence each.
+
+    Fitted patterns with best fit for the rest are taken unless best fit alone needs fewer sequences, as it can
+    when there are few pieces of each length.
+    """
     chosen = [((size,), int(counts[size]))] if counts[size] else []
     left = counts.copy()
     left[size] = 0
+    alone = best_fit_patterns(left, size)
     fitted = fit_patterns(left, size)
     for pattern, times in fitted:
         np.subtract.at(left, list(pattern), times)
+    fitted += best_fit_patterns(left, size)
+    chosen += min(fitted, alone, key=lambda patterns: sum(times for _, times in patterns))
     taken, sequence, rows = np.zeros(size + 1, dtype=np.int64), 0, []
-    for pattern, times in chosen + fitted + best_fit_patterns(left, size):
+    for pattern, times in chosen:
         offset = 0
         for length in pattern:
             rows.append((length, taken[length], taken[length] + times, sequence, offset))

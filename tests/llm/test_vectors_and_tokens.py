@@ -84,9 +84,10 @@ def test_fitted_patterns_never_use_more_than_there_is():
     for length, ranges in plan.sort_values("low").groupby("length"):
         assert ranges["low"].tolist() == [0, *ranges["high"][:-1]] and ranges["high"].max() == counts[length]
     sequences = (plan["first_sequence"] + plan["high"] - plan["low"]).max()
-    # No two pieces of more than half a sequence share one.
-    fewest = max((counts * np.arange(129)).sum() / 128, counts[65:].sum())
-    assert sequences <= 1.02 * fewest + 1
+    left = counts.copy()
+    left[128] = 0
+    best_fit = counts[128] + sum(times for _, times in packing.best_fit_patterns(left, 128))
+    assert (counts * np.arange(129)).sum() / 128 <= sequences <= best_fit
 
 
 def test_subwords_have_the_best_score_and_decode(spark):
