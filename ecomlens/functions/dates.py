@@ -39,9 +39,33 @@ def fractional_days(later, earlier) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(MICROS_PER_DAY)
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86_400)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """The UTC hour of day of a timestamp."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / F.lit(3_600)), F.lit(24)).cast("int")
+
+
+def hour_start(ts) -> Column:
+    """The full UTC hour that a timestamp falls in."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3_600)) * F.lit(3_600))
+
+
+def utc_iso_time(ts) -> Column:
+    """A timestamp as 'YYYY-MM-DDTHH:MM:SS' text on the UTC clock."""
+    second = F.pmod(F.unix_seconds(_col(ts)), F.lit(86_400))
+    parts = [F.floor(second / 3_600), F.pmod(F.floor(second / 60), F.lit(60)), F.pmod(second, F.lit(60))]
+    clock = F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock)
+
+
 def hour_id(ts) -> Column:
-    """yyyyMMddHH of a timestamp as a long."""
-    return F.date_format(_col(ts), "yyyyMMddHH").cast("long")
+    """yyyyMMddHH of a timestamp in UTC as a long."""
+    day = utc_date(ts)
+    return (F.year(day) * 1_000_000 + F.month(day) * 10_000 + F.dayofmonth(day) * 100 + utc_hour(ts)).cast("long")
 
 
 def sunday_week_of_year(d) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecomlens.functions.dates import utc_date
 from ecomlens.functions.quantiles import quantiles
 
 
@@ -61,7 +62,7 @@ def coded_categories(events: DataFrame) -> DataFrame:
 def daily_sessions(events: DataFrame) -> DataFrame:
     """Distinct sessions and events per UTC calendar day, in date order."""
     timed = events.where(F.col("event_time").isNotNull())
-    return (timed.groupBy(F.to_date("event_time").alias("event_date"))
+    return (timed.groupBy(utc_date("event_time").alias("event_date"))
             .agg(F.count_distinct("user_session").alias("sessions"), F.count(F.lit(1)).alias("events"))
             .orderBy("event_date"))
 
@@ -121,7 +122,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
     counts are sums over small rows.
     """
     flags = (events.where(F.col("event_time").isNotNull() & F.col("user_session").isNotNull())
-             .groupBy(F.to_date("event_time").alias("event_date"), "user_session", "user_id")
+             .groupBy(utc_date("event_time").alias("event_date"), "user_session", "user_id")
              .agg(F.max((F.col("event_type") == "view").cast("int")).alias("v"),
                   F.max((F.col("event_type") == "cart").cast("int")).alias("c"),
                   F.max((F.col("event_type") == "purchase").cast("int")).alias("p")))

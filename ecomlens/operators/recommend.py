@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import BucketedRandomProjectionLSH
@@ -12,7 +13,10 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecomlens.functions.numbering import sorted_ranks
 from ecomlens.functions.ranking import top_k
+from ecomlens.session import run_folder
+from ecomlens.sources.checkpoint import checkpoint_table
 
 # Score weights: base score, conversion, price fit; and the price-fit boost.
 SCORE_WEIGHTS = (0.8, 0.1, 0.1)
@@ -35,30 +39,36 @@ def split_flag(*cols: str, seed: int, share: float) -> Column:
     return h < F.lit(int(round(share * 1_000_000)))
 
 
-def _als(rank=10, reg=0.1, alpha=0.0, seed=42, max_iter=10, blocks=None) -> ALS:
-    """Implicit, non-negative ALS; factor blocks default to the cluster's parallelism."""
-    if blocks is None:
-        from pyspark import SparkContext
-        blocks = max(1, SparkContext.getOrCreate().defaultParallelism)
-    return ALS(rank=rank, regParam=reg, alpha=alpha, implicitPrefs=True, nonnegative=True,
-               coldStartStrategy="drop", userCol="user_id", itemCol="product_id",
-               ratingCol="interaction", seed=seed, maxIter=max_iter,
-               numUserBlocks=blocks, numItemBlocks=blocks)
+# Factor blocks of a fit. The starting factors follow the blocks, so the number
+# is fixed rather than taken from the data or the cluster; raise it for large fits.
+ALS_BLOCKS = 10
 
 
-PAIRS_PER_BLOCK = 50_000
+@dataclass(frozen=True)
+class Recommender:
+    """A trained model, with the numbers that stand for users and products in it."""
+    model: ALSModel
+    users: DataFrame
+    products: DataFrame
 
 
-def als_blocks(pairs: DataFrame) -> int:
-    """Factor blocks for a fit: one per 50,000 pairs, at most the cluster's parallelism."""
-    parallelism = max(1, pairs.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(parallelism, math.ceil(pairs.count() / PAIRS_PER_BLOCK)))
+def _als(rank=10, reg=0.1, alpha=0.0, seed=42, max_iter=10, blocks=ALS_BLOCKS) -> ALS:
+    """Implicit, non-negative ALS over numbered users and products."""
+    return ALS(rank=rank, regParam=reg, alpha=alpha, implicitPrefs=True, nonnegative=True,
+               coldStartStrategy="drop", userCol="user_no", itemCol="product_no",
+               ratingCol="interaction", seed=seed, maxIter=max_iter,
+               numUserBlocks=blocks, numItemBlocks=blocks)
 
 
-def als_input(matrix: DataFrame) -> DataFrame:
-    """The matrix with 32-bit ids, as ALS needs, kept for the passes of a fit and its checks."""
-    return matrix.select(F.col("user_id").cast("int").alias("user_id"),
-                         F.col("product_id").cast("int").alias("product_id"), "interaction").persist()
+def numbered_pairs(matrix: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The saved matrix with 32-bit numbers for its 64-bit ids, as ALS needs, and both numberings."""
+    matrix = checkpoint_table(matrix.select("user_id", "product_id", "interaction"),
+                              run_folder(matrix.sparkSession, "interactions"))
+    users = sorted_ranks(matrix, "user_id", "user_no")
+    products = sorted_ranks(matrix, "product_id", "product_no")
+    pairs = checkpoint_table(matrix.join(users, "user_id").join(products, "product_id"),
+                             run_folder(matrix.sparkSession, "numbered-pairs"))
+    return pairs, users, products
 
 
 def split_matrix(matrix: DataFrame, seed: int = 42, test: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -68,22 +78,26 @@ def split_matrix(matrix: DataFrame, seed: int = 42, test: float = 0.2) -> tuple[
 
 
 def train_recommender(matrix: DataFrame, rank: int = 10, reg: float = 0.1, alpha: float = 0.0,
-                      seed: int = 42, test: float = 0.2) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """Implicit, non-negative ALS on the training part; returns model, train and test pairs."""
-    pairs = als_input(matrix)
+                      seed: int = 42, test: float = 0.2,
+                      blocks: int = ALS_BLOCKS) -> tuple[Recommender, DataFrame, DataFrame]:
+    """Implicit, non-negative ALS on the training part; returns recommender, train and test pairs.
+
+    The same seed and number of blocks give the same factors at any
+    parallelism.
+    """
+    pairs, users, products = numbered_pairs(matrix)
     train, test_part = split_matrix(pairs, seed, test)
-    model = _als(rank, reg, alpha, seed, blocks=als_blocks(pairs)).fit(train)
-    return model, train, test_part
+    return Recommender(_als(rank, reg, alpha, seed, blocks=blocks).fit(train), users, products), train, test_part
 
 
-def item_factors(model: ALSModel) -> DataFrame:
-    return model.itemFactors.select(F.col("id").cast("long").alias("product_id"),
-                                    F.col("features").alias("factors"))
+def item_factors(recommender: Recommender) -> DataFrame:
+    factors = recommender.model.itemFactors.select(F.col("id").alias("product_no"), F.col("features").alias("factors"))
+    return factors.join(recommender.products, "product_no").select("product_id", "factors")
 
 
-def evaluate_recommender(model: ALSModel, test_pairs: DataFrame) -> DataFrame:
+def evaluate_recommender(recommender: Recommender, test_pairs: DataFrame) -> DataFrame:
     """RMSE and MAE of predictions on hold-out pairs whose user and product were trained."""
-    pred = model.transform(test_pairs).where(~F.isnan("prediction"))
+    pred = recommender.model.transform(test_pairs).where(~F.isnan("prediction"))
     err = F.col("prediction") - F.col("interaction")
     return pred.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
                     F.count(F.lit(1)).alias("n"))
@@ -92,14 +106,15 @@ def evaluate_recommender(model: ALSModel, test_pairs: DataFrame) -> DataFrame:
 def tune_recommender(matrix: DataFrame, folds: int = 5, seed: int = 42, parallelism: int = 8,
                      ranks=RANK_GRID, regs=REG_GRID, alphas=ALPHA_GRID) -> DataFrame:
     """Mean k-fold RMSE of every (rank, reg, alpha); ``best`` marks the lowest."""
-    cols = als_input(matrix)
-    als = _als(seed=seed, blocks=als_blocks(cols))
+    pairs, _, _ = numbered_pairs(matrix)
+    fold = F.pmod(F.xxhash64("user_id", "product_id", F.lit(seed)), F.lit(folds)).cast("int")
+    als = _als(seed=seed)
     grid = (ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs))
             .addGrid(als.alpha, list(alphas)).build())
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="interaction", predictionCol="prediction")
     cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        seed=seed, parallelism=parallelism)
-    fitted = cv.fit(cols)
+                        seed=seed, parallelism=parallelism, foldCol="fold")
+    fitted = cv.fit(pairs.withColumn("fold", fold))
     rows = [(int(pm[als.rank]), float(pm[als.regParam]), float(pm[als.alpha]), float(score))
             for pm, score in zip(grid, fitted.avgMetrics)]
     best = min(range(len(rows)), key=lambda i: (rows[i][3], i))
@@ -108,17 +123,18 @@ def tune_recommender(matrix: DataFrame, folds: int = 5, seed: int = 42, parallel
                                  "rank int, reg double, alpha double, mean_rmse double, best boolean")
 
 
-def recommend_for_users(model: ALSModel, users: DataFrame, k: int = 500) -> DataFrame:
+def recommend_for_users(recommender: Recommender, users: DataFrame, k: int = 500) -> DataFrame:
     """Top-k products per known user, rank 1 best, ties by smaller product id."""
-    subset = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    recs = model.recommendForUserSubset(subset, k)
-    # Native struct ordering: highest rating first, then smaller product id.
+    subset = users.select("user_id").distinct().join(recommender.users, "user_id")
+    recs = recommender.model.recommendForUserSubset(subset.select("user_no"), k)
+    # Native struct ordering: highest rating first, then smaller number, which is the smaller product id.
     keyed = F.transform(recs["recommendations"], lambda r: F.struct(
-        (-r["rating"]).alias("neg_rating"), r["product_id"].alias("product_id"), r["rating"].alias("rating")))
-    return recs.select("user_id", F.posexplode(F.sort_array(keyed)).alias("pos", "item")).select(
-        F.col("user_id").cast("long").alias("user_id"), (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("item.product_id").cast("long").alias("product_id"),
+        (-r["rating"]).alias("neg_rating"), r["product_no"].alias("product_no"), r["rating"].alias("rating")))
+    ranked = recs.select("user_no", F.posexplode(F.sort_array(keyed)).alias("pos", "item")).select(
+        "user_no", (F.col("pos") + 1).cast("int").alias("rank"), "item.product_no",
         F.col("item.rating").cast("double").alias("rating"))
+    return (ranked.join(recommender.products, "product_no").join(subset, "user_no")
+            .select("user_id", "rank", "product_id", "rating"))
 
 
 def _price_fit(target: Column, rp: Column) -> Column:
@@ -154,6 +170,11 @@ def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:
     return candidates.join(seen, ["user_id", "product_id"], "left_anti")
 
 
+def seen_among(history: DataFrame, products: DataFrame) -> DataFrame:
+    """The part of ``history`` that concerns a small, bounded set of ``products``, cut before any shuffle."""
+    return history.join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
+
+
 def item_vectors(factors: DataFrame, col: str = "factors") -> DataFrame:
     """Factors scaled to unit Euclidean length; all-zero factors stay zero."""
     v = F.transform(F.col(col), lambda e: e.cast("double"))

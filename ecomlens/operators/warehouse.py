@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ecomlens import schemas
-from ecomlens.functions.dates import hour_id, quarter_label, sunday_week_of_year
+from ecomlens.functions.dates import hour_id, hour_start, quarter_label, sunday_week_of_year, utc_date, utc_hour
 
 # Price bands of the product dimension: [low, medium) is 'low', [medium, high) 'medium'.
 PRICE_BANDS = (0.0, 500.0, 1000.0)
@@ -19,13 +20,35 @@ MISSING_LEVEL = "Other"
 PAYLOAD_FIELDS = [f.name for f in schemas.CHANGE_PAYLOAD.fields]
 
 
+def _typed_payload() -> Column:
+    """The fields of the variant ``_payload``; one of the wrong JSON type is null, not converted."""
+    fields = []
+    for field in schemas.CHANGE_PAYLOAD.fields:
+        part = F.try_variant_get("_payload", f"$.{field.name}", "variant")
+        kind = F.schema_of_variant(part)
+        text = isinstance(field.dataType, T.StringType)
+        right = kind == "STRING" if text else kind.rlike("^(BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+        value = F.try_variant_get("_payload", f"$.{field.name}", field.dataType.simpleString())
+        fields.append(F.when(right, value).alias(field.name))
+    return F.struct(*fields)
+
+
 def parse_change_events(raw: DataFrame) -> DataFrame:
-    """Attach the parsed envelope ``_env`` and the quarantine ``reason`` (null when usable)."""
-    env = F.from_json(F.col("value"), schemas.CHANGE_ENVELOPE)
-    parsed = raw.withColumn("_env", env)
+    """Attach the parsed envelope ``_env`` and the quarantine ``reason`` (null when usable).
+
+    A value counts as parsed only if it is one strict JSON object and nothing
+    else. It is read as the only item of a list, so that text after the object shows.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    alone = F.try_variant_get("_json", "$[1]", "variant").isNull() & F.rtrim("value").endswith("}")
+    payload = F.when(alone, F.try_variant_get("_json", "$[0].payload", "variant"))
+    whole = F.schema_of_variant("_payload").startswith("OBJECT")
+    parsed = (raw.withColumn("_json", listed).withColumn("_payload", payload)
+              .withColumn("_env", F.struct(F.when(whole, _typed_payload()).alias("payload")))
+              .drop("_json", "_payload"))
     p = F.col("_env.payload")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(F.col("_env").isNull() | p.isNull(), F.lit("malformed"))
+              .when(p.isNull(), F.lit("malformed"))
               .when(p["event_time"].isNull() | p["price"].isNull(), F.lit("bad_type"))
               .when(p["user_session"].isNull(), F.lit("null_session")))
     return parsed.withColumn("reason", reason)
@@ -58,8 +81,13 @@ def decode_change_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
     ``keep`` names extra message columns (such as ``msg_time``) to carry along.
     """
-    parsed = parse_change_events(raw).where(F.col("reason").isNull())
-    return parsed.select("msg_partition", "msg_offset", *keep, *_payload_columns())
+    return usable_events(parse_change_events(raw), keep)
+
+
+def usable_events(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Event rows of messages that ``parse_change_events`` found usable."""
+    return (parsed.where(F.col("reason").isNull())
+            .select("msg_partition", "msg_offset", *keep, *_payload_columns()))
 
 
 def transaction_id(partition: Column, offset: Column, topic: str = "transactions") -> Column:
@@ -137,16 +165,18 @@ TIME_COLUMNS = ["time_id", "full_date", "year", "quarter", "month", "day_of_week
 
 
 def time_attributes(hour: Column) -> list[Column]:
-    return [hour_id(hour).alias("time_id"), F.date_format(hour, "yyyy-MM-dd").alias("full_date"),
-            F.year(hour).alias("year"), quarter_label(hour).alias("quarter"),
-            F.month(hour).alias("month"), F.date_format(hour, "EEEE").alias("day_of_week"),
-            F.dayofmonth(hour).alias("day_of_month"), F.dayofyear(hour).alias("day_of_year"),
-            sunday_week_of_year(hour).alias("week_of_year"), F.hour(hour).alias("hour")]
+    """Calendar attributes of an hour on the UTC clock."""
+    day = utc_date(hour)
+    return [hour_id(hour).alias("time_id"), day.cast("string").alias("full_date"),
+            F.year(day).alias("year"), quarter_label(day).alias("quarter"),
+            F.month(day).alias("month"), F.date_format(day, "EEEE").alias("day_of_week"),
+            F.dayofmonth(day).alias("day_of_month"), F.dayofyear(day).alias("day_of_year"),
+            sunday_week_of_year(day).alias("week_of_year"), utc_hour(hour).alias("hour")]
 
 
 def time_dimension(events: DataFrame) -> DataFrame:
     """One row per distinct event hour."""
-    hours = events.select(F.date_trunc("hour", "event_time").alias("_h")).distinct()
+    hours = events.select(hour_start("event_time").alias("_h")).distinct()
     return hours.select(*time_attributes(F.col("_h")))
 
 

@@ -11,6 +11,7 @@ from ecomlens.operators import recommend as rec
 from ecomlens.plans import inputs
 from ecomlens.plans.profiling import FEATURE_EVENTS_SQL
 from ecomlens.session import run_folder
+from ecomlens.sources.checkpoint import checkpoint_table
 
 ALS_SEED = 42
 ANCHOR_COUNT = 20
@@ -221,10 +222,15 @@ def smooth_category_rates(spark: SparkSession, folder: str) -> DataFrame:
     return feat.smooth_category_rates(feat.category_features(events), feat.global_rates(inputs.clickstream(spark, folder)))
 
 
-def _product_rates(spark, folder, events):
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """A derived table that several steps use, computed once."""
+    return checkpoint_table(df, run_folder(df.sparkSession, name))
+
+
+def _product_rates(spark, folder, events, products=None):
     cats = feat.smooth_category_rates(feat.category_features(events),
                                       feat.global_rates(inputs.clickstream(spark, folder)))
-    return feat.smooth_product_rates(feat.product_features(events), cats)
+    return feat.smooth_product_rates(feat.product_features(events) if products is None else products, cats)
 
 
 def smooth_product_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,9 +276,9 @@ def _trained(spark, folder):
 
 def train_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """Item factors of implicit ALS trained on 80% of the matrix; the model is saved."""
-    model, _, _ = _trained(spark, folder)
-    model.write().overwrite().save(run_folder(spark, "recommender"))
-    return rec.item_factors(model)
+    recommender, _, _ = _trained(spark, folder)
+    recommender.model.write().overwrite().save(run_folder(spark, "recommender"))
+    return rec.item_factors(recommender)
 
 
 def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,8 +307,8 @@ def persist_recommender(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     from pyspark.ml.recommendation import ALSModel
     model, train, _ = _trained(spark, folder)
     path = run_folder(spark, "recommender")
-    model.write().overwrite().save(path)
-    reloaded = ALSModel.load(path)
+    model.model.write().overwrite().save(path)
+    reloaded = rec.Recommender(ALSModel.load(path), model.users, model.products)
     users = train.select("user_id")
     a = rec.recommend_for_users(model, users, k)
     b = rec.recommend_for_users(reloaded, users, k).select(
@@ -312,11 +318,11 @@ def persist_recommender(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 
 def _user_candidates(spark, folder, events):
-    matrix = feat.interaction_matrix(feat.decayed_interactions(feat.recency_weights(events)))
-    products = feat.product_features(events)
-    rp = feat.relative_price(products)
+    matrix = _saved(feat.interaction_matrix(feat.decayed_interactions(feat.recency_weights(events))), "interactions")
+    products = _saved(feat.product_features(events), "products")
+    rp = _saved(feat.relative_price(products), "relative-prices")
     users = feat.user_features(events, rp)
-    rates = _product_rates(spark, folder, events)
+    rates = _saved(_product_rates(spark, folder, events, products), "product-rates")
     cands = matrix.select("user_id", "product_id", F.col("interaction").alias("rating"))
     return rec.rerank_for_users(cands, rates, rp, users), matrix, products, rp, rates
 
@@ -335,10 +341,10 @@ def exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best sellers for every shopper, minus products the shopper already touched."""
     events = inputs.feature_events(spark, folder)
     matrix = feat.interaction_matrix(feat.decayed_interactions(feat.recency_weights(events)))
-    top = _top_products(feat.product_features(events), ANCHOR_COUNT)
+    top = _saved(_top_products(feat.product_features(events), ANCHOR_COUNT), "best-sellers")
     picks = top.agg(F.collect_list("product_id")).scalar()
     cands = matrix.select("user_id").distinct().select("user_id", F.explode(picks).alias("product_id"))
-    return rec.exclude_seen(cands, inputs.clickstream(spark, folder))
+    return rec.exclude_seen(cands, rec.seen_among(inputs.clickstream(spark, folder), top))
 
 
 def _stand_in_vectors(products: DataFrame) -> DataFrame:
@@ -399,11 +405,11 @@ def recommendation_job(spark: SparkSession, folder: str, k: int = 500) -> DataFr
     (user, anchor, product).
     """
     events = inputs.feature_events(spark, folder)
-    matrix = feat.interaction_matrix(feat.decayed_interactions(feat.recency_weights(events)))
-    products = feat.product_features(events)
-    rp = feat.relative_price(products)
+    matrix = _saved(feat.interaction_matrix(feat.decayed_interactions(feat.recency_weights(events))), "interactions")
+    products = _saved(feat.product_features(events), "products")
+    rp = _saved(feat.relative_price(products), "relative-prices")
     users = feat.user_features(events, rp)
-    rates = _product_rates(spark, folder, events)
+    rates = _saved(_product_rates(spark, folder, events, products), "product-rates")
     model, train, _ = rec.train_recommender(matrix, seed=ALS_SEED)
     recs = rec.recommend_for_users(model, train.select("user_id"), k)
     user_scores = rec.exclude_seen(rec.rerank_for_users(recs, rates, rp, users), matrix)

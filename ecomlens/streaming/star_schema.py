@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecomlens.functions.dates import hour_start
 from ecomlens.operators import warehouse as wh
 
 FACTS = ("transaction_fact", "campaign_fact")
@@ -36,7 +37,7 @@ def _dimension_rows(events: DataFrame) -> dict[str, DataFrame]:
         "product_id", "category_id", "category_code", "brand", "price", main.alias("main_category"),
         sub.alias("sub_category"), sub2.alias("sub_category2"),
         wh.price_range(F.col("price")).alias("price_range"), *order)
-    hours = events.select(*wh.time_attributes(F.date_trunc("hour", "event_time")), *order)
+    hours = events.select(*wh.time_attributes(hour_start("event_time")), *order)
     return {"customer_dimension": customers, "product_dimension": products, "time_dimension": hours}
 
 
@@ -85,7 +86,7 @@ def write_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 64) ->
     try:
         rejects = parsed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
         rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
-        events = wh.decode_change_events(parsed.drop("_env", "reason"), keep=("msg_time",))
+        events = wh.usable_events(parsed, keep=("msg_time",))
         wh.transaction_fact(events).write.mode("overwrite").parquet(f"{out}/transaction_fact/batch={batch_id}")
         wh.campaign_fact(events).write.mode("overwrite").parquet(f"{out}/campaign_fact/batch={batch_id}")
         for name, rows in _dimension_rows(events).items():

@@ -42,19 +42,28 @@ def test_purchase_model_recovers_planted_parameters(spark):
     assert params.alpha == pytest.approx(12.0, rel=0.35)
 
 
-def test_purchase_fit_agrees_between_collected_and_distributed_sums(spark):
-    rows = _simulate_bgnbd(500, 0.5, 8.0, 0.9, 3.0, 120, seed=3)
+def test_purchase_fit_is_at_a_minimum(spark):
+    """No small step in any parameter lowers the objective, summed here row by row."""
+    # A repeat purchase comes a day after the first one at the earliest.
+    rows = [r for r in _simulate_bgnbd(500, 0.5, 8.0, 0.9, 3.0, 120, seed=3) if r[2] >= 1 or not r[1]]
     df = spark.createDataFrame(rows, "user_id long, x long, tx double, t double, m double")
-    local, f_local = clv.fit_purchase_model(df)
-    old = clv.LOCAL_FIT_LIMIT
-    try:
-        clv.LOCAL_FIT_LIMIT = 0
-        spread, f_spread = clv.fit_purchase_model(df)
-    finally:
-        clv.LOCAL_FIT_LIMIT = old
-    assert f_spread == pytest.approx(f_local, rel=1e-6)
-    for u, v in zip((local.r, local.alpha, local.a, local.b), (spread.r, spread.alpha, spread.a, spread.b)):
-        assert u == pytest.approx(v, rel=1e-2)
+    found, reported = clv.fit_purchase_model(df, penalizer=0.01)
+
+    def objective(r, alpha, a, b):
+        total = 0.0
+        for _, x, tx, t, _ in rows:
+            gammas = (math.lgamma(r + x) - math.lgamma(r) + r * math.log(alpha) + math.lgamma(a + b)
+                      + math.lgamma(b + x) - math.lgamma(b) - math.lgamma(a + b + x))
+            alive = -(r + x) * math.log(alpha + t)
+            dropped = math.log(a / (b + x - 1)) - (r + x) * math.log(alpha + tx) if x else -math.inf
+            total += gammas + float(np.logaddexp(alive, dropped))
+        return -total / len(rows) + 0.01 * (r * r + alpha * alpha + a * a + b * b)
+
+    best = [found.r, found.alpha, found.a, found.b]
+    assert objective(*best) == pytest.approx(reported, rel=1e-9)
+    for i in range(4):
+        for factor in (0.99, 1.01):
+            assert objective(*[v * factor if i == j else v for j, v in enumerate(best)]) >= reported - 1e-9
 
 
 def test_spend_model_recovers_planted_parameters(spark):
