@@ -18,6 +18,10 @@ from ecomlens.llm import hashing
 
 MARK = "▁"
 WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+#: Shorter words, which also end after letters; for vocabularies without pieces that go on after a letter.
+OTHER = r"\d_¹²³¼½¾"
+LETTER_WORDS = re.compile(rf"(?!\Z){MARK}*(?:[^\w{MARK}]|[{OTHER}])*[^\W{OTHER}]*")
+PAST_LETTERS = re.compile(rf"[^\W{OTHER}][\W{OTHER}]")
 UNKNOWN_PENALTY = 10.0
 BATCH_TEXTS = 4096
 KNOWN_WORDS = 300_000
@@ -45,59 +49,57 @@ class SubwordVocabulary:
             raise ValueError(f"{path} has no byte pieces")
         if any(MARK in piece.lstrip(MARK) for piece in self.pieces):
             raise ValueError(f"{path} has pieces that span words")
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.longest = max(map(len, self.pieces))
         self.unknown = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
+        self.words = WORDS if any(map(PAST_LETTERS.search, self.pieces)) else LETTER_WORDS
+        self.tails: dict[str, tuple[float, bytes] | None] = {}
+        for piece, (number, score) in self.pieces.items():
+            for start in range(1, len(piece)):
+                self.tails.setdefault(piece[start:], None)
+            self.tails[piece] = score, np.int32(number).tobytes()
+        self.known: dict[str, bytes] = {}
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of each word.
+    def spelled(self, character: str) -> tuple[float, bytes]:
+        """Score and ids of a character that is no piece: one id for each of its bytes."""
+        return self.unknown, np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes()
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each word, as 32-bit numbers.
 
         In sorted order, words follow each other as in a depth-first walk through their trie. The best
         score up to a position depends only on the prefix, so what a word shares with the one before is kept.
         """
-        pieces, longest, unknown = self.pieces, self.longest, self.unknown
-        find = pieces.get
-        scores, origins = [0.0], [(0, -1)]
+        find, none = self.tails.get, (None,)
+        scores, encoded = [0.0], [b""]
         found, before = {}, ""
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
-            del scores[shared + 1:], origins[shared + 1:]
+            shared = 0
+            for old, new in zip(before, word):
+                if old != new:
+                    break
+                shared += 1
+            del scores[shared + 1:], encoded[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                best, origin = -float("inf"), (end - 1, -1)
-                for start in range(end - longest if end > longest else 0, end):
-                    piece = find(word[start:end])
-                    if piece:
-                        score = scores[start] + piece[1]
-                        if score > best:
-                            best, origin = score, (start, piece[0])
-                if word[end - 1] not in pieces and scores[end - 1] + unknown > best:
-                    best, origin = scores[end - 1] + unknown, (end - 1, -1)
+                last = find(word[end - 1]) or self.spelled(word[end - 1])
+                best, origin, ids = scores[end - 1] + last[0], end - 1, last[1]
+                for start in range(end - 2, -1, -1):
+                    piece = find(word[start:end], none)
+                    if piece is none:
+                        break
+                    if piece and scores[start] + piece[0] >= best:
+                        best, origin, ids = scores[start] + piece[0], start, piece[1]
                 scores.append(best)
-                origins.append(origin)
-            ids, end = [], len(word)
-            while end:
-                start, number = origins[end]
-                if number < 0:
-                    ids.extend(self.bytes[b] for b in reversed(word[start:end].encode()))
-                else:
-                    ids.append(number)
-                end = start
-            found[word] = tuple(reversed(ids))
+                encoded.append(encoded[origin] + ids)
+            found[word] = encoded[-1]
             before = word
         return found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        def split(text: str) -> list[str]:
-            return WORDS.findall((MARK + text).replace(" ", MARK)) if text else []
-
-        words: set[str] = set()
-        for text in texts:
-            words.update(split(text))
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [self.words.findall((MARK + text).replace(" ", MARK)) if text else [] for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        known = self.known
-        known.update(self.encode_words(words - known.keys()))
-        return [list(chain.from_iterable(map(known.__getitem__, split(text)))) for text in texts]
+        self.known.update(self.encode_words(set(chain.from_iterable(split)) - self.known.keys()))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
@@ -125,7 +127,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
                 part = batch.slice(low, BATCH_TEXTS)
                 ids = vocabulary(model_path).encode([text or "" for text in part["text"].to_pylist()])
                 cuts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, cuts[-1])
+                flat = np.concatenate([np.zeros(0, np.int32), *ids])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(pa.array(cuts), pa.array(flat))],
                     [*part.schema.names, "ids"])

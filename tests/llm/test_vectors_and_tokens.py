@@ -99,7 +99,7 @@ def test_subwords_have_the_best_score_and_decode(spark):
     model = SentencePieceProcessor(model_file=path)
     vocabulary = subwords.SubwordVocabulary(path)
     for word in ("▁the", "▁quick", "thethethe", "▁brown", "onning"):
-        ids = vocabulary.encode_words([word])[word]
+        ids = np.frombuffer(vocabulary.encode_words([word])[word], np.int32).tolist()
 
         def best(rest):
             if not rest:
@@ -108,3 +108,12 @@ def test_subwords_have_the_best_score_and_decode(spark):
                         if rest[:n] in vocabulary.pieces), default=-math.inf)
 
         assert sum(model.get_score(i) for i in ids) == best(word)
+
+
+def test_shorter_words_give_the_same_pieces():
+    vocabulary = subwords.SubwordVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["One, two... (three)!\nfour_5 six7eight  \"nine\" ten½ m².\n", "a.b/c-d's", " ", "__init__ ▁x"]
+    assert vocabulary.words is subwords.LETTER_WORDS
+    shorter = [ids.tolist() for ids in vocabulary.encode(texts)]
+    vocabulary.words = subwords.WORDS
+    assert shorter == [ids.tolist() for ids in vocabulary.encode(texts)]
