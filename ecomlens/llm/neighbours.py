@@ -1,8 +1,9 @@
 """Nearest neighbours from a forest of hash-prefix trees.
 
-A tree is a random rotation that gives every vector a long string of symbols. A symbol names the axis, with its
-sign, that a rotated vector is closest to, so near vectors tend to share long prefixes. A tree is stored as
-sorted arrays of these strings, one for each first symbol, cut into slices if many vectors share it.
+A tree gives every vector a long string of symbols. The first names the axis, with its sign, that the randomly
+rotated vector is closest to; each further one tells on which side of a random plane it lies. Near vectors tend to
+share long prefixes. A tree is stored as sorted arrays of these strings, one for each first symbol, cut into slices
+if many vectors share it.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from ecomlens.llm import linking
 from ecomlens.llm.vectors import matrix, unit_rows, usable_vectors
 
 TREES = 8
-SYMBOLS = 4
+SIDES = 24
 SUBTREES = 12
 ENOUGH = 4096
 SLICE_ROWS = 1024
 
 
-def _rotations(size: int, tree: int) -> list[np.ndarray]:
+def _directions(size: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The axes of the first symbol, and one direction for each further symbol."""
     random = np.random.default_rng([size, tree])
-    return [np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(SYMBOLS)]
+    return np.linalg.qr(random.normal(size=(size, size)))[0], random.normal(size=(size, SIDES))
 
 
 def _strings(table: DataFrame, trees: int) -> DataFrame:
@@ -37,9 +39,10 @@ def _strings(table: DataFrame, trees: int) -> DataFrame:
                 rows = batch.iloc[low:low + 1024]
                 units = unit_rows(matrix(rows["embedding"]))
                 for tree in range(trees):
-                    scores = [np.concatenate([units @ r, -(units @ r)], axis=1) for r in _rotations(units.shape[1], tree)]
-                    symbols = np.stack([s.argmax(axis=1) for s in scores], axis=1).astype(np.int32)
-                    best = np.argsort(-scores[0], axis=1)[:, :SUBTREES].astype(np.int32)
+                    axes, planes = _directions(units.shape[1], tree)
+                    along = units @ axes
+                    best = np.argsort(-np.concatenate([along, -along], axis=1), axis=1)[:, :SUBTREES].astype(np.int32)
+                    symbols = np.concatenate([best[:, :1], units @ planes > 0], axis=1).astype(np.int32)
                     yield pd.DataFrame({"vec_id": rows["vec_id"].to_numpy(), "embedding": list(rows["embedding"]),
                                         "tree": tree, "symbols": list(symbols), "best": list(best)})
 
@@ -70,8 +73,9 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, enough: int
     components take no part, neither as query nor as neighbour.
 
     A query descends into the ``SUBTREES`` most likely first symbols of each tree, and there ascends from its longest
-    match until ``enough`` vectors share the prefix. All trees are searched on the same level: when
-    the table has no more than ``enough`` vectors, that is the root, and the result is exact.
+    match until ``enough`` vectors of the subtree share the prefix, so its work stops growing with the table. All
+    trees are searched on the same level: when the table has no more than ``enough`` vectors, that is the
+    root, and the result is exact.
     """
     vectors = linking.save(usable_vectors(table.select("vec_id", "embedding")), "vectors")
     deep = vectors.count() > enough
@@ -79,7 +83,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, enough: int
     first = F.col("symbols")[0] if deep else F.lit(0)
     rows = rows.withColumn("subtree", first)
     sizes = rows.groupBy("tree", "subtree").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("slices"))
-    columns = ["tree", "subtree", "slice", "asks", "vec_id", "symbols", "embedding"]
+    columns = ["tree", "subtree", "slice", "slices", "asks", "vec_id", "symbols", "embedding"]
     stored = (rows.join(F.broadcast(sizes), ["tree", "subtree"])
               .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
               .withColumn("asks", F.lit(False)).select(columns))
@@ -93,11 +97,12 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, enough: int
         queries, here = group[asks], group[~asks]
         found = []
         if len(queries) and len(here):
-            strings = np.stack(here["symbols"].to_numpy())
+            strings = np.stack(here["symbols"].to_numpy())[:, 1:]
             order = np.lexsort(strings.T[::-1])
+            share = -(-enough // int(group["slices"].iat[0])) if deep else enough
             strings, ids, points = strings[order], here["vec_id"].to_numpy()[order], matrix(here["embedding"])[order]
             for query, symbols, vector in zip(queries["vec_id"], queries["symbols"], queries["embedding"], strict=True):
-                part = prefix_matches(strings, symbols, enough)
+                part = prefix_matches(strings, symbols[1:], share)
                 distance = np.sqrt(((points[part] - np.asarray(vector, dtype=np.float64)) ** 2).sum(axis=1))
                 others = ids[part]
                 best = np.lexsort((others, distance))[:k + 1]
