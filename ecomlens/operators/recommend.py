@@ -137,6 +137,17 @@ def recommend_for_users(recommender: Recommender, users: DataFrame, k: int = 500
             .select("user_id", "rank", "product_id", "rating"))
 
 
+def list_messages(ranked: DataFrame) -> DataFrame:
+    """``user_id`` and the JSON message ``value`` that carries the user's list, best product first.
+
+    ``ranked`` holds a few rows for each user, as ``recommend_for_users`` gives them.
+    """
+    items = F.sort_array(F.collect_list(F.struct("rank", "product_id", "rating")))
+    listed = F.transform(items, lambda i: F.struct(i["product_id"].alias("product_id"), i["rating"].alias("rating")))
+    return ranked.groupBy("user_id").agg(listed.alias("recommendations")).select(
+        "user_id", F.to_json(F.struct("user_id", "recommendations")).alias("value"))
+
+
 def _price_fit(target: Column, rp: Column) -> Column:
     return F.abs(target + F.lit(PRICE_BOOST) - (rp + F.lit(5.0)) / F.lit(10.0))
 

@@ -9,6 +9,7 @@ values always share a score.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,6 +166,34 @@ def segment_shares(segments: DataFrame) -> DataFrame:
     return grouped.withColumn("percentage", F.lit(100.0) * F.col("customers") / total)
 
 
+def period_sessions(purchases: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """Purchase sessions cut at the ``snapshots``: ``period`` is the number of them that had passed.
+
+    Each part looks like a purchase, so the parts before a snapshot give the sessions known by then.
+    """
+    passed = sum((F.col("event_time") >= utc_timestamp(s)).cast("int") for s in snapshots)
+    return (purchases.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+            .groupBy("user_session", "user_id", passed.alias("period"))
+            .agg(F.max("event_time").alias("event_time"), exact_sum("price").alias("price")))
+
+
+def segment_transitions(parts: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """Users per segment at one snapshot and at the next, from ``period_sessions``.
+
+    Every snapshot has its own quintile cuts. ``snapshot_date`` is the later one; users without a
+    segment in the earlier one are left out.
+    """
+    known = [rfm_segments(rfm_quintile_scores(rfm_metrics(purchase_sessions(parts.where(F.col("period") <= i)), s)))
+             .select("user_id", F.lit(i).alias("snapshot"), F.lit(s[:10]).cast("date").alias("day"), "segment")
+             for i, s in enumerate(snapshots)]
+    following = Window.partitionBy("user_id").orderBy("snapshot")
+    moves = reduce(DataFrame.unionAll, known).select(
+        F.lead("day").over(following).alias("snapshot_date"), F.col("segment").alias("from_segment"),
+        F.lead("segment").over(following).alias("to_segment"))
+    return (moves.where(F.col("snapshot_date").isNotNull()).groupBy("snapshot_date", "from_segment", "to_segment")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def session_deals(sessions: DataFrame, segments: DataFrame, cap: int = 5) -> DataFrame:
     """Each purchase session with its user's scores and segment; deals capped at ``cap``."""
     scores = segments.select("user_id", "recency", "frequency", "monetary", "r_score", "f_score",

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ecomlens import schemas
 from ecomlens.functions.dates import hour_id, hour_start, quarter_label, sunday_week_of_year, utc_date, utc_hour
+from ecomlens.operators.rfm import MONEY
 
 # Price bands of the product dimension: [low, medium) is 'low', [medium, high) 'medium'.
 PRICE_BANDS = (0.0, 500.0, 1000.0)
@@ -207,3 +208,23 @@ def warehouse_events(txn: DataFrame, campaign: DataFrame, customer: DataFrame, t
         "transaction_id", "event_date", "event_type", "user_session", F.col("revenue").alias("price"),
         F.col("customer_id").alias("user_id"), "start_date", *[f"campaign_{i}" for i in range(1, 6)],
         "used_discount")
+
+
+def monthly_sales(events: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue by month, product category and customer country, with subtotals.
+
+    ``level`` tells how many of the three columns a row is grouped by; the others are null. ``events`` keep the
+    message ``value``: equal ones are redeliveries of one change and count once. Sales are summed per
+    product and customer before they meet the dimensions, so a hot product is a few rows by then.
+    """
+    sales = (events.where(F.col("event_type") == "purchase").withColumn("_change", F.sha2("value", 256))
+             .dropDuplicates(["_change"]))
+    month = F.date_format(utc_date("event_time"), "yyyy-MM")
+    summed = sales.groupBy(month.alias("month"), "product_id", F.col("user_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("price").cast(MONEY)).alias("revenue"))
+    placed = (summed.join(product.select("product_id", "main_category"), "product_id", "left")
+              .join(customer.select("customer_id", "country"), "customer_id", "left"))
+    totals = placed.rollup("month", "main_category", "country").agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.sum("purchases").alias("purchases"),
+        F.countDistinct("customer_id").alias("buyers"), F.sum("revenue").cast("double").alias("revenue"))
+    return totals.select("level", "month", "main_category", "country", "purchases", "buyers", "revenue")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ecomlens.operators import clv, rfm
 from ecomlens.plans import inputs
 from ecomlens.plans.inputs import STUDY_DATE, STUDY_TIME
-from ecomlens.plans.segmentation import SESSIONS_SQL
+from ecomlens.plans.segmentation import RFM_SQL, SESSIONS_SQL
 from ecomlens.sources import jdbc
 
 # Fixed model parameters for scoring without a fit.
@@ -36,6 +36,19 @@ def clv_inputs(spark: SparkSession, folder: str, as_of_date: str = STUDY_DATE) -
     return _inputs(spark, folder, as_of_date)
 
 
+def signup_clv_inputs(spark: SparkSession, folder: str, as_of: str = STUDY_TIME) -> DataFrame:
+    """Lifetime-value inputs with the age counted from signup, one row per purchase session."""
+    sessions = inputs.campaign_sessions(spark, folder)
+    return clv.signup_clv_inputs(sessions, rfm.rfm_metrics(sessions, as_of))
+
+
+SIGNUP_CLV_INPUTS_SQL = f"""
+SELECT user_session, user_id, frequency, recency,
+       CAST(max(dt_customer) OVER () - dt_customer + 90 AS DOUBLE) AS t, monetary
+FROM ({SESSIONS_SQL}) JOIN ({RFM_SQL}) USING (user_id)
+"""
+
+
 def probability_alive(spark: SparkSession, folder: str) -> DataFrame:
     """Probability each customer is still active, under fixed BG/NBD parameters."""
     return clv.probability_alive(_inputs(spark, folder), PURCHASE_PARAMS)
@@ -112,14 +125,14 @@ def segmented_sessions(deals: DataFrame, clv_inputs_df: DataFrame, values: DataF
     return deals.join(per_user, "user_id", "left")
 
 
-def segmented_table(spark: SparkSession, folder: str, as_of: str = STUDY_TIME) -> DataFrame:
-    """Session-grain segment table with scores, deals and customer CLV, appended to SQL."""
+def segmented_table(spark: SparkSession, folder: str, as_of: str = STUDY_TIME, url: str | None = None) -> DataFrame:
+    """Session-grain segment table with scores, deals and customer CLV, appended to the SQL database at ``url``."""
     ins = _inputs(spark, folder)
     table = segmented_sessions(inputs.campaign_deals(spark, folder, as_of), ins,
                                clv.lifetime_value(ins, PURCHASE_PARAMS, SPEND_PARAMS)).select(*SEGMENTED_COLUMNS)
-    url = jdbc.private_database_url("segment-table")
+    url = url or jdbc.private_database_url("segment-table")
     jdbc.write_segments(table, url, "customer_segments")
-    return jdbc.read_warehouse(spark, url, "customer_segments", schema=table.schema)
+    return jdbc.read_warehouse(spark, url, "customer_segments", schema=table.schema, partition_column="user_id")
 
 
 def campaign_segmentation_job(spark: SparkSession, folder: str, as_of: str = STUDY_TIME) -> DataFrame:
@@ -138,7 +151,8 @@ def campaign_segmentation_job(spark: SparkSession, folder: str, as_of: str = STU
         "segment", "predicted_clv", "manual_predicted_clv", "clv_label")
 
 
-def warehouse_segmentation_job(spark: SparkSession, folder: str, as_of: str = STUDY_TIME) -> DataFrame:
+def warehouse_segmentation_job(spark: SparkSession, folder: str, as_of: str = STUDY_TIME,
+                               url: str | None = None) -> DataFrame:
     """Star schema from change messages to the 25-column session segment table in SQL.
 
     Builds the warehouse tables, stores them in a SQL database, reads them
@@ -146,7 +160,7 @@ def warehouse_segmentation_job(spark: SparkSession, folder: str, as_of: str = ST
     fitted CLV and labels, and appends the segment table.
     """
     from ecomlens.plans import warehouse as wh_plans
-    events = wh_plans.warehouse_events_from_sql(spark, folder)
+    events = wh_plans.warehouse_events_from_sql(spark, folder, url)
     purchases = events.where(F.col("event_type") == "purchase").select(
         F.col("event_date").cast("timestamp").alias("event_time"), "price", "user_id", "user_session",
         *[f"campaign_{i}" for i in range(1, 6)], "start_date", "used_discount")
@@ -162,6 +176,6 @@ def warehouse_segmentation_job(spark: SparkSession, folder: str, as_of: str = ST
         "dt_customer", "used_discount", "recency", "frequency", "monetary", "r_score", "f_score",
         "m_score", "rfm_score", "segment", "num_deals", "t", "predicted_clv", "manual_predicted_clv",
         "clv_label")
-    url = jdbc.private_database_url("segments")
+    url = url or jdbc.private_database_url("segments")
     jdbc.write_segments(table, url, "segments")
-    return jdbc.read_warehouse(spark, url, "segments", schema=table.schema)
+    return jdbc.read_warehouse(spark, url, "segments", schema=table.schema, partition_column="user_id")

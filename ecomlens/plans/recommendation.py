@@ -298,6 +298,16 @@ def recommend_for_users(spark: SparkSession, folder: str, k: int = 500) -> DataF
     return rec.recommend_for_users(model, train.select("user_id"), k)
 
 
+def list_messages(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The top-k list of every trained user as a message, from the saved and reloaded model."""
+    from pyspark.ml.recommendation import ALSModel
+    recommender, train, _ = _trained(spark, folder)
+    path = run_folder(spark, "recommender")
+    recommender.model.write().overwrite().save(path)
+    reloaded = rec.Recommender(ALSModel.load(path), recommender.users, recommender.products)
+    return rec.list_messages(rec.recommend_for_users(reloaded, train.select("user_id"), k))
+
+
 def persist_recommender(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Save the trained model, reload it and recommend from the reloaded copy.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from ecomlens.plans.inputs import STUDY_TIME
 from ecomlens.session import run_folder
 from ecomlens.sources import checkpoint, jdbc
 
+#: Month ends of the campaign extract.
+SNAPSHOTS = ("2019-11-01 00:00:00", "2019-12-01 00:00:00", "2020-01-01 00:00:00", "2020-02-01 00:00:00", STUDY_TIME)
+
 # Purchase sessions of the campaign extract, in DuckDB.
 SESSIONS_SQL = """
 SELECT user_session, user_id, max(try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC')) AS date_order,
@@ -164,6 +169,25 @@ FROM ({SEGMENTS_SQL}) GROUP BY segment
 """
 
 
+def segment_transitions(spark: SparkSession, folder: str, snapshots: tuple[str, ...] = SNAPSHOTS) -> DataFrame:
+    """Customers who moved from one quintile segment to another, or stayed, between monthly snapshots."""
+    parts = rfm.period_sessions(inputs.campaign_purchases(spark, folder), snapshots)
+    return rfm.segment_transitions(checkpoint.checkpoint_table(parts, run_folder(spark, "session-parts")), snapshots)
+
+
+def _snapshot_sql(snapshot: str) -> str:
+    """Segments as they were at a snapshot, from the events before it."""
+    before = f"try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') < TIMESTAMP '{snapshot}'"
+    return (SEGMENTS_SQL.replace(f"TIMESTAMP '{STUDY_TIME}'", f"TIMESTAMP '{snapshot}'")
+            .replace("FROM campaign_events WHERE", f"FROM campaign_events WHERE {before} AND"))
+
+
+SEGMENT_TRANSITIONS_SQL = " UNION ALL ".join(f"""
+SELECT DATE '{later[:10]}' AS snapshot_date, a.segment AS from_segment, b.segment AS to_segment, count(*) AS customers
+FROM ({_snapshot_sql(earlier)}) a JOIN ({_snapshot_sql(later)}) b USING (user_id) GROUP BY ALL
+""" for earlier, later in pairwise(SNAPSHOTS))
+
+
 def session_deals(spark: SparkSession, folder: str, as_of: str = STUDY_TIME) -> DataFrame:
     """Purchase sessions with user scores, segment and deals capped at five."""
     return inputs.campaign_deals(spark, folder, as_of).select(
@@ -287,12 +311,13 @@ def checkpoint_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 CHECKPOINT_ROUND_TRIP_SQL = SESSIONS_SQL
 
 
-def segments_jdbc_round_trip(spark: SparkSession, folder: str, as_of: str = STUDY_TIME) -> DataFrame:
-    """Quintile segments appended to an in-process SQL table and read back."""
+def segments_jdbc_round_trip(spark: SparkSession, folder: str, as_of: str = STUDY_TIME,
+                             url: str | None = None) -> DataFrame:
+    """Quintile segments appended to a SQL table and read back; without ``url``, in a private database."""
     segments = rfm_segments(spark, folder, as_of)
-    url = jdbc.private_database_url("segments")
+    url = url or jdbc.private_database_url("segments")
     jdbc.write_segments(segments, url, "rfm_segments")
-    return jdbc.read_warehouse(spark, url, "rfm_segments", schema=segments.schema)
+    return jdbc.read_warehouse(spark, url, "rfm_segments", schema=segments.schema, partition_column="user_id")
 
 
 SEGMENTS_JDBC_ROUND_TRIP_SQL = SEGMENTS_SQL

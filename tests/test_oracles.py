@@ -41,6 +41,9 @@ CASES = {
     "rfm_quartile_job": (segmentation.rfm_quartile_job, segmentation.RFM_QUARTILE_JOB_SQL),
     "checkpoint_round_trip": (segmentation.checkpoint_round_trip, segmentation.CHECKPOINT_ROUND_TRIP_SQL),
     "segments_jdbc_round_trip": (segmentation.segments_jdbc_round_trip, segmentation.SEGMENTS_JDBC_ROUND_TRIP_SQL),
+    "segment_transitions": (segmentation.segment_transitions, segmentation.SEGMENT_TRANSITIONS_SQL),
+    "sales_report_job": (warehouse.sales_report_job, warehouse.SALES_REPORT_SQL),
+    "signup_clv_inputs": (lifetime.signup_clv_inputs, lifetime.SIGNUP_CLV_INPUTS_SQL),
     "clv_inputs": (lifetime.clv_inputs, lifetime.CLV_INPUTS_SQL),
     "probability_alive": (lifetime.probability_alive, lifetime.PROBABILITY_ALIVE_SQL),
     "expected_spend": (lifetime.expected_spend, lifetime.EXPECTED_SPEND_SQL),

@@ -1,10 +1,12 @@
 """Streams give the batch result and add nothing after a restart."""
 
+import json
 import os
+from collections import defaultdict
 
 import pytest
 
-from ecomlens.plans import streams, warehouse
+from ecomlens.plans import recommendation, streams, warehouse
 from ecomlens.operators import warehouse as wh
 from ecomlens.sources.tables import read_table
 from ecomlens.streaming import feeds, serving
@@ -70,3 +72,15 @@ def test_dimensions_merge_across_batches_like_one_batch(spark, odd):
             ("time_dimension", wh.time_dimension(events), ["time_id", "week_of_year"])):
         merged = star_schema.read_dimension(spark, out, name)
         assert _keys(merged, cols) == _keys(batch, cols)
+
+
+def test_published_lists_are_the_best_products_of_the_trained_model(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    published = {r["user_id"]: json.loads(r["value"]) for r in streams.served_lists_job(spark, folder).collect()}
+    best = defaultdict(list)
+    for row in recommendation.recommend_for_users(spark, folder, 3).orderBy("user_id", "rank").collect():
+        best[row["user_id"]].append(row["product_id"])
+    assert published and published.keys() == best.keys()
+    for user, message in published.items():
+        assert message["user_id"] == user
+        assert [item["product_id"] for item in message["recommendations"]] == best[user]
