@@ -14,8 +14,8 @@ from ecomlens.llm.vectors import matrix, unit_rows, usable_vectors
 
 CELL_VECTORS, MOST_CELLS = 512, 16384
 SAMPLE_PER_CELL = 16
-CELLS_PER_VECTOR = 3
-BLOCK_ROWS = 256
+MISSED, TRIED_PAIRS, TRIED_VECTORS = 0.001, 8192, 2048
+BLOCK_ROWS = 2048
 
 
 def spherical_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 7) -> np.ndarray:
@@ -33,10 +33,27 @@ def spherical_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int
     return centres
 
 
-def _placed(classes: DataFrame, centres: np.ndarray) -> DataFrame:
-    """``id, copies, unit, cells``: the nearest cells of every vector."""
+def cells_to_share(sample: np.ndarray, centres: np.ndarray, least_cosine: float, seed: int = 7) -> int:
+    """In how many of its nearest cells a vector must be for all but ``MISSED`` of the links to share one.
+
+    Tried on pairs at exactly ``least_cosine``, the hardest to find: sampled vectors, each turned towards another
+    one. The centres must not be fitted on these vectors, as they would lie too near to them.
+    """
+    random = np.random.default_rng(seed)
+    needed = []
+    for _ in range(0, TRIED_PAIRS, 512):
+        one, other = sample[random.integers(0, len(sample), (2, 512))]
+        other = other + 1e-6 * random.normal(size=other.shape)
+        aside = unit_rows(other - (other * one).sum(axis=1, keepdims=True) * one)
+        turned = least_cosine * one + np.sqrt(max(0.0, 1 - least_cosine ** 2)) * aside
+        ranks = [np.argsort(np.argsort(-(units @ centres.T), axis=1), axis=1) for units in (one, turned)]
+        needed.append(np.maximum(*ranks).min(axis=1) + 1)
+    return int(np.quantile(np.concatenate(needed), 1 - MISSED, method="higher"))
+
+
+def _placed(classes: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """``id, copies, unit, cells``: the ``probes`` nearest cells of every vector."""
     shared = classes.sparkSession.sparkContext.broadcast(centres)
-    probes = min(CELLS_PER_VECTOR, len(centres))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,7 +72,8 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = 0.9) -> DataF
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (``vec_id``, ``embedding``).
 
     Vectors with a cosine of at least ``least_cosine`` are linked. Each vector is compared with all vectors
-    in its three nearest cells, so a link is missed only if two vectors share none of them. ``n_links``
+    in its nearest cells, so a link is missed only if two vectors share none of them. The more cells there are, the
+    more of them a vector is in, so that about one link in a thousand is missed at most. ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest id reachable over links, and
     one vector of each component is ``kept``. Vectors without a direction (null, zero, null or
     non-finite components) are linked with nothing. Other columns are not read.
@@ -68,12 +86,15 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = 0.9) -> DataF
                            "vectors")
     total = classes.count()
     cells = min(MOST_CELLS, 1 + total // CELL_VECTORS)
-    sample = classes.orderBy(F.xxhash64("id")).limit(cells * SAMPLE_PER_CELL).select("embedding").toPandas()
+    fitted = cells * SAMPLE_PER_CELL
+    sample = classes.orderBy(F.xxhash64("id")).limit(fitted + TRIED_VECTORS).select("embedding").toPandas()
     if not len(sample):
         return table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
-    cells = min(cells, len(sample))
-    placed = linking.save(_placed(classes, spherical_centres(unit_rows(matrix(sample["embedding"])), cells)), "placed")
+    units = unit_rows(matrix(sample["embedding"]))
+    centres = spherical_centres(units[:fitted], min(cells, len(units)))
+    probes = cells_to_share(units[fitted:] if len(units) > fitted else units, centres, least_cosine)
+    placed = linking.save(_placed(classes, centres, probes), "placed")
 
     rows = placed.select("*", F.explode("cells").alias("cell"))
     sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("slices"))
@@ -90,14 +111,14 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = 0.9) -> DataF
         np.fill_diagonal(linked, True)
         if block["low"].iat[0] != block["high"].iat[0]:
             linked &= (own[:, None] != own[None, :]) | np.eye(len(ids), dtype=bool)
-        a, b = np.nonzero(linked)
-        cell = block["cell"].iat[0]
-        earlier = np.zeros(len(a), dtype=bool)
-        for i in range(at.shape[1]):
-            for j in range(at.shape[1]):
-                earlier |= (at[a, i] == at[b, j]) & (at[a, i] < cell)
-        counted = (a != b) & ~earlier
-        links = np.bincount(a[counted], weights=copies[b[counted]], minlength=len(ids)).astype(np.int64)
+        links = np.zeros(len(ids), dtype=np.int64)
+        near = np.flatnonzero(linked.sum(axis=1) > 1)
+        if len(near):
+            cell = block["cell"].iat[0]
+            earlier = linking.shared_counts([cells[cells < cell] for cells in at[near]], columns=256) > 0
+            counted = linked[np.ix_(near, near)] & ~earlier
+            np.fill_diagonal(counted, False)
+            links[near] = counted @ copies[near]
         first = ids[linking.spanning_links(linked)]
         some = (links > 0) | (first != ids)
         return pd.DataFrame({"id": ids[some], "links": links[some], "first": first[some]})

@@ -41,6 +41,20 @@ def test_vector_links_equal_brute_force(table):
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).isEmpty()
 
 
+def test_vector_links_are_found_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 16)
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_PER_CELL", 2)
+    random = np.random.default_rng(5)
+    one, aside = random.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    other = 0.901 * one + math.sqrt(1 - 0.901 ** 2) * aside
+    rows = [(i, row.tolist(), 0) for i, row in enumerate(np.concatenate([one, other]))]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS))
+    assert found.where("n_links = 1 and component_id = vec_id % 2000").count() >= 0.995 * 4000
+
+
 def test_neighbours_are_exact_in_small_tables_and_mostly_found_in_a_forest(table):
     points = np.array(_vectors()[:300], dtype=np.float32).astype(np.float64)
     for enough, least in ((4096, 1.0), (50, 0.8)):
