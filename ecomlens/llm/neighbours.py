@@ -21,7 +21,7 @@ from ecomlens.llm.vectors import matrix, unit_rows, usable_vectors
 TREES = 8
 SIDES = 24
 SUBTREES = 12
-ENOUGH = 4096
+ENOUGH, ENOUGH_SHARE = 4096, 1 / 3
 SLICE_ROWS = 1024
 
 
@@ -31,17 +31,21 @@ def _directions(size: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
     return np.linalg.qr(random.normal(size=(size, size)))[0], random.normal(size=(size, SIDES))
 
 
-def _strings(table: DataFrame, trees: int) -> DataFrame:
-    """One row for each vector and tree: its string (``symbols``) and, for queries, the best first symbols."""
+def _strings(table: DataFrame, searched: float) -> DataFrame:
+    """One row for each vector and tree: its string (``symbols``) and, for queries, the best first symbols.
+
+    These are a share of ``searched`` of all first symbols, but at least ``SUBTREES``.
+    """
     def hash_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 1024):
                 rows = batch.iloc[low:low + 1024]
                 units = unit_rows(matrix(rows["embedding"]))
-                for tree in range(trees):
+                subtrees = max(SUBTREES, int(np.ceil(2 * units.shape[1] * searched)))
+                for tree in range(TREES):
                     axes, planes = _directions(units.shape[1], tree)
                     along = units @ axes
-                    best = np.argsort(-np.concatenate([along, -along], axis=1), axis=1)[:, :SUBTREES].astype(np.int32)
+                    best = np.argsort(-np.concatenate([along, -along], axis=1), axis=1)[:, :subtrees].astype(np.int32)
                     symbols = np.concatenate([best[:, :1], units @ planes > 0], axis=1).astype(np.int32)
                     yield pd.DataFrame({"vec_id": rows["vec_id"].to_numpy(), "embedding": list(rows["embedding"]),
                                         "tree": tree, "symbols": list(symbols), "best": list(best)})
@@ -72,23 +76,21 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, enough: int
     fewer other vectors gives them all. Null and zero vectors and those with null or non-finite
     components take no part, neither as query nor as neighbour.
 
-    A query descends into the ``SUBTREES`` most likely first symbols of each tree, and there ascends from its longest
-    match until ``enough`` vectors of the subtree share the prefix, so its work stops growing with the table. All
-    trees are searched on the same level: when the table has no more than ``enough`` vectors, that is the
-    root, and the result is exact.
+    A query descends into the most likely first symbols of each tree: ``SUBTREES``, or more if these hold fewer than
+    about ``enough`` vectors. There it ascends from its longest match until ``enough`` vectors of the subtree, and
+    ``ENOUGH_SHARE`` of them, share the prefix; with a fixed number alone, ever more neighbours would be missed as
+    the table grows. In a table of up to ``enough`` vectors it so meets all, and the result is exact.
     """
     vectors = linking.save(usable_vectors(table.select("vec_id", "embedding")), "vectors")
-    deep = vectors.count() > enough
-    rows = linking.save(_strings(vectors, TREES if deep else 1), "strings")
-    first = F.col("symbols")[0] if deep else F.lit(0)
-    rows = rows.withColumn("subtree", first)
-    sizes = rows.groupBy("tree", "subtree").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("slices"))
-    columns = ["tree", "subtree", "slice", "slices", "asks", "vec_id", "symbols", "embedding"]
+    rows = linking.save(_strings(vectors, min(1.0, enough / max(1, vectors.count()))), "strings")
+    rows = rows.withColumn("subtree", F.col("symbols")[0])
+    sizes = (rows.groupBy("tree", "subtree").agg(F.count("*").alias("size"))
+             .withColumn("slices", F.ceil(F.col("size") / SLICE_ROWS).cast("int")))
+    columns = ["tree", "subtree", "slice", "size", "asks", "vec_id", "symbols", "embedding"]
     stored = (rows.join(F.broadcast(sizes), ["tree", "subtree"])
               .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
               .withColumn("asks", F.lit(False)).select(columns))
-    probes = F.explode("best") if deep else F.lit(0)
-    asked = (rows.where(is_query).withColumn("subtree", probes).join(F.broadcast(sizes), ["tree", "subtree"])
+    asked = (rows.where(is_query).withColumn("subtree", F.explode("best")).join(F.broadcast(sizes), ["tree", "subtree"])
              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
              .withColumn("asks", F.lit(True)).select(columns))
 
@@ -99,7 +101,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, enough: int
         if len(queries) and len(here):
             strings = np.stack(here["symbols"].to_numpy())[:, 1:]
             order = np.lexsort(strings.T[::-1])
-            share = -(-enough // int(group["slices"].iat[0])) if deep else enough
+            share = int(np.ceil(len(here) * max(enough / group["size"].iat[0], ENOUGH_SHARE)))
             strings, ids, points = strings[order], here["vec_id"].to_numpy()[order], matrix(here["embedding"])[order]
             for query, symbols, vector in zip(queries["vec_id"], queries["symbols"], queries["embedding"], strict=True):
                 part = prefix_matches(strings, symbols[1:], share)

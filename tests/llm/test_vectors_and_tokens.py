@@ -74,6 +74,16 @@ def test_neighbours_are_exact_in_small_tables_and_mostly_found_in_a_forest(table
     assert len(few) == 3
 
 
+def test_neighbours_are_found_in_large_subtrees(spark):
+    points = np.random.default_rng(6).normal(size=(6000, 16)).astype(np.float32).astype(np.float64)
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(points)], VECTORS)
+    rows = neighbours.nearest_vectors(table, F.col("vec_id") % 100 == 0, k=10, enough=1).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in rows}
+    nearest = {(q, int(i)) for q in range(0, 6000, 100)
+               for i in np.argsort(((points - points[q]) ** 2).sum(axis=1), kind="stable")[1:11]}
+    assert len(found & nearest) >= 0.9 * len(nearest)
+
+
 def test_packing_keeps_every_token_without_gaps(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "a b", "été — ☃ 漢字　x", "<|endoftext|> b", "word " * 700, "x y z " * 90] * 9
