@@ -99,9 +99,12 @@ def gram_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:count]) * _power_table(_INVERSE, len(sums))[:count])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ``breaks`` bytes, A-Z lowered), and how many each row has."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES,
+                values: np.ndarray = LOWERED) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (runs without ``breaks`` bytes), and how many each row has.
+
+    A-Z count as a-z, unless ``values`` tells them apart.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
     word = ~breaks[data]
@@ -111,7 +114,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     begins[1:] &= ~word[:-1] | fresh[1:-1]
     stops[:-1] &= ~word[1:] | fresh[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return span_hashes(running_sum(data, LOWERED), starts, ends), np.diff(np.searchsorted(starts, offsets))
+    return span_hashes(running_sum(data, values), starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
 def _fold(parts: list[np.ndarray]) -> np.ndarray:
