@@ -1,7 +1,8 @@
 """Quality rules in a short-circuit cascade: cheap rules that reject much run first, later ones see what is left.
 
-How long each rule takes and what share of texts it rejects is measured on a sample. The order follows
-from rejections per second. It decides how much work is done, never a verdict: a text is kept if no rule rejects it.
+How long each rule takes and what share of texts it rejects is measured on a sample, the first texts of each task.
+The order follows from rejections per second. It decides how much work is done, never a verdict: a text is kept if no
+rule rejects it.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from ecomlens.llm import hashing
 from ecomlens.llm.line_dedup import filled_lines
 
-SAMPLE_DOCUMENTS = 2000
+SAMPLE_TEXTS = 200
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS = [*MEASURES, "n_lines", "commonest_word"]
 
 
 def _marks(letters: bytes) -> np.ndarray:
@@ -44,8 +46,11 @@ class Texts:
         self.data, self.offsets = data, offsets
 
     def take(self, chosen: np.ndarray) -> Texts:
+        """The chosen texts, with the counts known so far."""
         sizes = np.diff(self.offsets)
-        return Texts(self.data[np.repeat(chosen, sizes)], np.append(0, np.cumsum(sizes[chosen])))
+        taken = Texts(self.data[np.repeat(chosen, sizes)], np.append(0, np.cumsum(sizes[chosen])))
+        taken.__dict__.update({name: self.__dict__[name][chosen] for name in COUNTS if name in self.__dict__})
+        return taken
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many of each text's bytes ``marked`` (by value) has."""
@@ -55,7 +60,7 @@ class Texts:
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         return hashing.word_hashes(self.data, self.offsets, values=hashing.BYTE_VALUES)
 
-    @property
+    @cached_property
     def n_words(self) -> np.ndarray:
         return self.words[1]
 
@@ -68,7 +73,7 @@ class Texts:
         return self.count(SYMBOLS)
 
     @cached_property
-    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+    def _lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Lines with a word in each text, and how many of them equal an earlier one."""
         texts, _, starts, ends = filled_lines(self.data, self.offsets)
         keys = hashing.span_hashes(hashing.running_sum(self.data), starts, ends)
@@ -77,9 +82,13 @@ class Texts:
         total = np.bincount(texts, minlength=rows)
         return total, total - np.bincount(texts[first], minlength=rows)
 
-    @property
+    @cached_property
+    def n_lines(self) -> np.ndarray:
+        return self._lines[0]
+
+    @cached_property
     def n_dup_lines(self) -> np.ndarray:
-        return self.lines[1]
+        return self._lines[1]
 
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
@@ -124,7 +133,7 @@ class Rule:
 RULES = (
     Rule("word_length", lambda t: (t.word_chars < 3 * t.n_words) | (t.word_chars > 10 * t.n_words)),
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
-    Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 3 * t.lines[0]),
+    Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 3 * t.n_lines),
     Rule("capitals", lambda t: 10 * t.count(CAPITALS) > 3 * t.count(LETTERS & NO_CONTINUATION)),
     Rule("exclamations", lambda t: 10 * t.count(_marks(b"!")) > t.n_words),
     Rule("few_letters", lambda t: 10 * t.count(LETTERS & NO_CONTINUATION) < 7 * t.word_chars),
@@ -136,43 +145,37 @@ def base_failed(texts: Texts) -> np.ndarray:
     return (texts.n_words < LEAST_WORDS) | (100 * texts.n_repeat_words > MOST_REPEATED_PERCENT * texts.n_words)
 
 
-def cascade(texts: Texts, rules: Sequence[Rule]) -> np.ndarray:
-    """Which texts no rule rejects. Each rule only sees texts that the ones before it passed."""
-    kept = np.ones(len(texts.offsets) - 1, dtype=bool)
-    for rule in rules:
-        if not len(texts.offsets) - 1:
-            break
-        passed = ~rule.rejects(texts)
-        kept[kept] = passed
-        if not passed.all():
-            texts = texts.take(passed)
-    return kept
-
+class Cascade:
+    """Rules in their best order, found by a task on the first texts it sees.
 
-def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule] = RULES,
-                           sample_documents: int = SAMPLE_DOCUMENTS) -> list[Rule]:
-    """``rules``, best first: share of texts rejected for each second spent, both measured on a sample.
-
-    The sample is the first ``sample_documents`` texts that Spark reads. Each rule runs by itself on all of them.
+    Until it has seen ``sample_texts``, every rule runs on every text, and its time and rejections are noted. From then
+    on rules are ordered by texts rejected per second, and each only sees texts that the ones before it passed.
     """
-    hashing.small_batches(docs)
-    rules = list(rules)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in hashing.chunks(batch["text"]):
-                spent, rejected = [], []
-                for rule in rules:
-                    start = time.perf_counter()
-                    rejected.append(int(rule.rejects(Texts(data, offsets)).sum()))
-                    spent.append(time.perf_counter() - start)
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(rules))), pa.array(spent), pa.array(rejected)],
-                                                 ["rule", "seconds", "rejected"])
-
-    found = (docs.select("text").limit(sample_documents).mapInArrow(measure, "rule long, seconds double, rejected long")
-             .groupBy("rule").sum("seconds", "rejected").collect())
-    worth = {rule: rejected / max(seconds, 1e-9) for rule, seconds, rejected in found}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-worth.get(i, 0.0), i))]
+    def __init__(self, rules: Sequence[Rule], sample_texts: int = SAMPLE_TEXTS) -> None:
+        self.rules, self.sample_texts, self.seen = list(rules), sample_texts, 0
+        self.seconds = dict.fromkeys(self.rules, 1e-9)
+        self.rejected = dict.fromkeys(self.rules, 0)
+
+    def keeps(self, texts: Texts) -> np.ndarray:
+        """Which texts no rule rejects."""
+        kept = np.ones(len(texts.offsets) - 1, dtype=bool)
+        if self.seen < self.sample_texts:
+            for rule in self.rules:
+                start = time.perf_counter()
+                rejected = rule.rejects(texts.take(np.ones_like(kept)))
+                self.seconds[rule] += time.perf_counter() - start
+                self.rejected[rule] += int(rejected.sum())
+                kept &= ~rejected
+            self.seen += len(kept)
+            self.rules.sort(key=lambda rule: -self.rejected[rule] / self.seconds[rule])
+            return kept
+        for rule in self.rules:
+            passed = ~rule.rejects(texts)
+            kept[kept] = passed
+            if not passed.all():
+                texts = texts.take(passed)
+        return kept
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -187,16 +190,17 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     repeated ids stay, and get equal results. Other columns pass unchanged, but for own ones with these names. Texts
     are worked on one by one if they are long; memory grows with the longest.
     """
-    ordered = by_rejections_per_cost(docs, rules)
+    hashing.small_batches(docs)
     docs = docs.drop(*MEASURES, "base_failed", "kept")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cascade = Cascade(rules)
         for batch in batches:
             for first, data, offsets in hashing.chunks(batch["text"]):
                 texts = Texts(data, offsets)
                 failed = base_failed(texts)
                 kept = ~failed
-                kept[kept] = cascade(texts.take(kept), ordered)
+                kept[kept] = cascade.keeps(texts.take(kept))
                 columns = [pa.array(getattr(texts, name).astype(np.int64)) for name in MEASURES]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(first, len(failed)).columns, *columns, pa.array(failed), pa.array(kept)],

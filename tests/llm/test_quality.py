@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ecomlens.llm import quality
+from ecomlens.llm import hashing, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,12 +51,14 @@ def test_documents_of_the_sample_tables(spark, data_root):
     assert judged(spark, texts) == {i: expected(t) for i, t in enumerate(texts)}
 
 
-def test_order_changes_no_verdict_and_puts_rejecting_rules_first(spark):
-    texts = ["WORDS LIKE THIS ONE " * 5 + " ".join(f"SHOUT{chr(65 + i % 26)}{i}" for i in range(60)) for _ in range(40)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    ordered = quality.by_rejections_per_cost(docs)
-    assert ordered[0].name == "capitals" and set(ordered) == set(quality.RULES)
-    assert judged(spark, texts) == judged(spark, texts, rules=quality.RULES[::-1])
+def test_order_changes_no_verdict_and_puts_rejecting_rules_first():
+    shout = "WORDS LIKE THIS ONE " * 5 + " ".join(f"SHOUT{chr(65 + i % 26)}{i}" for i in range(60))
+    whole = pa.array([shout, shout.lower(), shout, "a # b " * 50, shout.lower()] * 10)
+    texts = quality.Texts(*hashing.as_bytes(whole))
+    cascade = quality.Cascade(quality.RULES[:4], sample_texts=50)
+    first = cascade.keeps(texts)
+    assert cascade.rules[0].name == "capitals"
+    assert first.tolist() == cascade.keeps(texts).tolist() == [False, True, False, False, True] * 10
 
 
 def test_no_documents(spark):
