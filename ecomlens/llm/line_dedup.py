@@ -15,7 +15,6 @@ from ecomlens.llm import hashing, linking
 
 SHINGLE_CHARS = 6
 BANDS, BAND_ROWS = 14, 5
-FILTER_BITS = 1 << 27
 NEWLINE = 10
 
 
@@ -100,34 +99,30 @@ def band_rows(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "bucket long, id long")
 
 
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A bitmap with the bit of every id set. Its size is fixed; more ids only make it less selective."""
-    place = F.col("id").bitwiseAND(FILTER_BITS - 1)
-    parts = (ids.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(32767).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    marked = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in parts:
-        marked[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return marked
+def _line_texts(docs: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, items``: the bytes of the lines in ``ids``, each cut out of one document that has it."""
+    places = (lines.join(ids, F.col("line") == F.col("id"), "left_semi").groupBy("line")
+              .agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("line", "place.*")
+              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("places")))
 
-
-def _line_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, items``: the bytes of the lines in ``ids``, once each, and of a few others."""
-    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in hashing.chunks(batch["text"]):
-                _, _, starts, ends = filled_lines(data, offsets)
-                keys, one = np.unique(hashing.span_hashes(hashing.running_sum(data), starts, ends), return_index=True)
-                place = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                wanted = (shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                texts = [data[a:b].tobytes() for a, b in zip(starts[one[wanted]], ends[one[wanted]], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[wanted].view(np.int64)), pa.array(texts, pa.binary())],
-                                                 ["id", "items"])
-
-    found = docs.select("text").mapInArrow(pick, "id long, items binary")
-    return found.join(ids, "id", "left_semi").groupBy("id").agg(F.first("items").alias("items"))
+            places = batch["places"]
+            for row, data, offsets in hashing.chunks(batch["text"]):
+                wanted = places.slice(row, len(offsets) - 1)
+                owners = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+                starts, ends, counts = line_spans(data, offsets)
+                flat = wanted.flatten()
+                numbers, keys = flat.field("line_no").to_numpy(), flat.field("line").to_numpy()
+                there = numbers < counts[owners]
+                at, keys = ((np.cumsum(counts) - counts)[owners] + numbers)[there], keys[there]
+                # Where several texts have the same doc_id, one of them has the line.
+                right = hashing.span_hashes(hashing.running_sum(data), starts[at], ends[at]).view(np.int64) == keys
+                texts = [data[a:b].tobytes() for a, b in zip(starts[at[right]], ends[at[right]], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[right]), pa.array(texts, pa.binary())], ["id", "items"])
+
+    found = docs.select("doc_id", "text").join(places, "doc_id").select("text", "places")
+    return found.mapInArrow(cut, "id long, items binary")
 
 
 def _shingle_sets(lines: pd.Series) -> list[np.ndarray]:
@@ -144,7 +139,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Two lines are linked if the Jaccard similarity of their character shingles is at least
     ``percent`` / 100. Of all lines that links connect, the first stays: smallest doc_id, then smallest
-    number. Lines with nothing but white space are never removed.
+    number. Lines with nothing but white space are never removed. Texts with the same doc_id count as one: the
+    same line number in all of them is kept or removed together.
     """
     hashing.small_batches(docs)
     lines = linking.save(line_keys(docs), "lines")
@@ -152,8 +148,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     likely = (band_rows(docs).withColumn("a", F.min("id").over(bucket)).where("a <> id")
               .select("a", F.col("id").alias("b")))
     groups = linking.save(linking.components(likely).withColumnRenamed("component_id", "group_id"), "groups")
-    dealt = _line_texts(docs, groups.select("id")).join(linking.dealt_in_blocks(groups), "id")
-    found = linking.components(linking.confirmed_links(dealt, percent, _shingle_sets))
+    texts = linking.save(_line_texts(docs, lines, groups.select("id")), "line_texts")
+    found = linking.components(linking.links_within(groups, texts, percent, _shingle_sets))
     named = lines.join(found.withColumnRenamed("id", "line"), "line", "left").select(
         F.coalesce("component_id", "line").alias("line"), "doc_id", "line_no")
     first = (named.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"))

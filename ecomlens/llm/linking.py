@@ -9,7 +9,8 @@ task emits at most one link for each of its rows. Nothing is sampled or capped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -189,3 +190,77 @@ def confirmed_links(dealt: DataFrame, percent: int,
         return pd.DataFrame({"a": ids[near[moved]], "b": ids[moved]})
 
     return dealt.groupBy("block").applyInPandas(compare, "a long, b long")
+
+
+def _shared_by_pair(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Intersection size of ``left[i]`` and ``right[i]``, sets of distinct values, for every i."""
+    sizes = [len(values) for values in (*left, *right)]
+    owners = np.repeat(np.tile(np.arange(len(left)), 2), sizes)
+    values = np.concatenate([*left, *right])
+    order = np.lexsort((values, owners))
+    owners, values = owners[order], values[order]
+    twice = (owners[1:] == owners[:-1]) & (values[1:] == values[:-1])
+    return np.bincount(owners[1:][twice], minlength=len(left))
+
+
+def dealt_across(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``id, block``: every member of a group with ``side`` 0 meets every one with ``side`` 1 in a block.
+
+    Both sides are cut into slices of about ``block_rows``, and each two slices of different sides make a block.
+    """
+    slices = [F.greatest(F.lit(1), F.ceil(F.count_if(F.col("side") == side) / block_rows)).cast("int")
+              .alias(f"slices_{side}") for side in (0, 1)]
+    sizes = members.groupBy("group_id").agg(*slices).withColumn("small", F.col("slices_0") + F.col("slices_1") == 2)
+    bins = F.lit(max(1, members.count() // block_rows))
+    first = F.col("side") == 0
+    own = F.pmod(F.xxhash64("id"), F.when(first, F.col("slices_0")).otherwise(F.col("slices_1"))).cast("int")
+    other = F.sequence(F.lit(0), F.when(first, F.col("slices_1")).otherwise(F.col("slices_0")) - 1)
+    return (members.join(sizes, "group_id")
+            .select("id", "group_id", "small", "side", own.alias("own"), F.explode(other).alias("other"))
+            .select("id", F.when(F.col("small"), F.xxhash64(F.pmod(F.xxhash64("group_id"), bins)))
+                    .otherwise(F.xxhash64("group_id", F.when(F.col("side") == 0, F.col("own")).otherwise(F.col("other")),
+                                          F.when(F.col("side") == 0, F.col("other")).otherwise(F.col("own"))))
+                    .alias("block")))
+
+
+def links_within(groups: DataFrame, sets: DataFrame, percent: int,
+                 to_sets: Callable[[pd.Series], list[np.ndarray]] = list, rounds: int = PIVOT_ROUNDS) -> DataFrame:
+    """Links (``a``, ``b``) that connect all members of a group whose similarity is at least ``percent`` / 100.
+
+    ``groups`` has ``id, group_id`` and ``sets`` has ``id, items``, as for ``confirmed_links``. First every member is
+    compared with one of its group, the pivot. Those linked to it are connected and needn't meet each
+    other. Jaccard distance is a metric, so they can only be linked to others within twice the greatest distance of
+    a link from the pivot: the border. All outside go on with a new pivot. So work grows with the size of
+    a group of near copies, not with its square. What ``rounds`` pivots leave open is compared in blocks.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own, pivots = to_sets(batch["items"]), to_sets(batch["pivot_items"])
+                both = _shared_by_pair(own, pivots)
+                union = np.array([len(s) for s in own]) + np.array([len(s) for s in pivots]) - both
+                near = np.where(100 * both >= percent * union, 2, 100 * both >= (2 * percent - 100) * union)
+                yield pd.DataFrame({"id": batch["id"], "pivot": batch["pivot"], "near": near})
+
+    links, dealt = [], []
+    for _ in range(rounds):
+        pivots = groups.groupBy("group_id").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+        pivots = pivots.where("pivot <> last").drop("last")
+        pairs = (groups.join(pivots, "group_id").where("id <> pivot").join(sets, "id")
+                 .join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("pivot_items")), "pivot"))
+        met = save(pairs.select("id", "pivot", "items", "pivot_items")
+                   .mapInPandas(compare, "id long, pivot long, near int"), "met")
+        links.append(met.where("near = 2").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+        bordered = met.where("near = 1").select("pivot").distinct()
+        across = save(met.where("near > 0").join(bordered, "pivot", "left_semi").select(
+            "id", F.col("pivot").alias("group_id"), (F.col("near") - 1).alias("side")), "across")
+        if not across.isEmpty():
+            dealt.append(dealt_across(across))
+        groups = met.where("near < 2").select("id", F.col("pivot").alias("group_id"))
+        if groups.isEmpty():
+            break
+    else:
+        dealt.append(dealt_in_blocks(groups))
+    if dealt:
+        links.append(confirmed_links(reduce(DataFrame.union, dealt).join(sets, "id"), percent, to_sets))
+    return reduce(DataFrame.union, links)
