@@ -40,13 +40,14 @@ def parse_change_events(raw: DataFrame) -> DataFrame:
     A value counts as parsed only if it is one strict JSON object and nothing
     else. It is read as the only item of a list, so that text after the object shows.
     """
+    # Each explode gives one row. What it makes is worked out once, however many fields and filters use it.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    parsed = raw.withColumn("_json", F.explode(F.array(listed)))
     alone = F.try_variant_get("_json", "$[1]", "variant").isNull() & F.rtrim("value").endswith("}")
     payload = F.when(alone, F.try_variant_get("_json", "$[0].payload", "variant"))
+    parsed = parsed.withColumn("_payload", F.explode(F.array(payload))).drop("_json")
     whole = F.schema_of_variant("_payload").startswith("OBJECT")
-    parsed = (raw.withColumn("_json", listed).withColumn("_payload", payload)
-              .withColumn("_env", F.struct(F.when(whole, _typed_payload()).alias("payload")))
-              .drop("_json", "_payload"))
+    parsed = parsed.withColumn("_env", F.struct(F.when(whole, _typed_payload()).alias("payload"))).drop("_payload")
     p = F.col("_env.payload")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(p.isNull(), F.lit("malformed"))
