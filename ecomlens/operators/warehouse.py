@@ -131,15 +131,20 @@ def _latest(events: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return events.groupBy(key).agg(latest.alias("_l")).select(key, *[F.col(f"_l.{c}").alias(c) for c in cols])
 
 
+def product_columns(bands=PRICE_BANDS) -> list[Column]:
+    """The product dimension's columns, from the fields of one event."""
+    main, sub, sub2 = category_levels(F.col("category_code"))
+    return [F.col("product_id"), F.col("category_id"),
+            F.coalesce("category_code", F.lit(MISSING_TEXT)).alias("category_code"),
+            F.coalesce("brand", F.lit(MISSING_TEXT)).alias("brand"), F.col("price"),
+            main.alias("main_category"), sub.alias("sub_category"), sub2.alias("sub_category2"),
+            price_range(F.col("price"), bands).alias("price_range")]
+
+
 def product_dimension(events: DataFrame, bands=PRICE_BANDS) -> DataFrame:
     """One row per product from its latest event, with category levels and price band."""
     latest = _latest(events, "product_id", ["category_id", "category_code", "brand", "price"])
-    main, sub, sub2 = category_levels(F.col("category_code"))
-    return latest.select(
-        "product_id", "category_id", F.coalesce("category_code", F.lit(MISSING_TEXT)).alias("category_code"),
-        F.coalesce("brand", F.lit(MISSING_TEXT)).alias("brand"), "price",
-        main.alias("main_category"), sub.alias("sub_category"), sub2.alias("sub_category2"),
-        price_range(F.col("price"), bands).alias("price_range"))
+    return latest.select(*product_columns(bands))
 
 
 def gender_label(g: Column, unknown: str | None = None) -> Column:
@@ -153,13 +158,16 @@ CUSTOMER_FIELDS = ["first_name", "last_name", "start_date", "email", "phone_numb
                    "city", "gender", "age"]
 
 
+def customer_columns() -> list[Column]:
+    """The customer dimension's columns, from the fields of one event."""
+    same = [F.col(c) for c in ("first_name", "last_name", "start_date", "email")]
+    return [F.col("user_id").alias("customer_id"), *same, F.col("phone_number").alias("phone"), F.col("country"),
+            F.col("city"), gender_label(F.col("gender")).alias("gender"), F.col("age")]
+
+
 def customer_dimension(events: DataFrame) -> DataFrame:
     """One row per customer from the latest message, with gender spelled out."""
-    latest = _latest(events, "user_id", CUSTOMER_FIELDS)
-    return latest.select(
-        F.col("user_id").alias("customer_id"), "first_name", "last_name", "start_date", "email",
-        F.col("phone_number").alias("phone"), "country", "city",
-        gender_label(F.col("gender")).alias("gender"), "age")
+    return _latest(events, "user_id", CUSTOMER_FIELDS).select(*customer_columns())
 
 
 TIME_COLUMNS = ["time_id", "full_date", "year", "quarter", "month", "day_of_week", "day_of_month",
@@ -182,21 +190,32 @@ def time_dimension(events: DataFrame) -> DataFrame:
     return hours.select(*time_attributes(F.col("_h")))
 
 
+def _own_id() -> Column:
+    return transaction_id(F.col("msg_partition"), F.col("msg_offset")).alias("transaction_id")
+
+
+def transaction_columns() -> list[Column]:
+    """The transaction fact's columns, from the fields of one event."""
+    main = category_levels(F.col("category_code"))[0]
+    return [_own_id(), F.col("user_id").alias("customer_id"), F.col("user_session"),
+            hour_id(F.col("event_time")).alias("time_id"), F.col("product_id"), F.col("event_type"),
+            F.concat(F.col("event_type"), F.lit("_"), main).alias("combined_event"),
+            F.when(F.col("event_type") == "purchase", F.col("price")).otherwise(F.lit(0.0)).alias("revenue")]
+
+
 def transaction_fact(events: DataFrame) -> DataFrame:
     """One row per usable message: keys, session, labels and revenue (price of purchases)."""
-    main = category_levels(F.col("category_code"))[0]
-    return events.select(
-        transaction_id(F.col("msg_partition"), F.col("msg_offset")).alias("transaction_id"),
-        F.col("user_id").alias("customer_id"), "user_session", hour_id(F.col("event_time")).alias("time_id"),
-        "product_id", "event_type", F.concat(F.col("event_type"), F.lit("_"), main).alias("combined_event"),
-        F.when(F.col("event_type") == "purchase", F.col("price")).otherwise(F.lit(0.0)).alias("revenue"))
+    return events.select(*transaction_columns())
+
+
+def campaign_columns() -> list[Column]:
+    """The campaign fact's columns, from the fields of one event."""
+    return [_own_id(), *[F.col(f"campaign_{i}") for i in range(1, 6)], F.col("used_discount")]
 
 
 def campaign_fact(events: DataFrame) -> DataFrame:
     """Five campaign flags and discount use per transaction."""
-    return events.select(
-        transaction_id(F.col("msg_partition"), F.col("msg_offset")).alias("transaction_id"),
-        *[F.col(f"campaign_{i}") for i in range(1, 6)], "used_discount")
+    return events.select(*campaign_columns())
 
 
 def warehouse_events(txn: DataFrame, campaign: DataFrame, customer: DataFrame, time: DataFrame) -> DataFrame:

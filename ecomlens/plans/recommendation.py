@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ecomlens.functions.ranking import top_k
 from ecomlens.operators import features as feat
+from ecomlens.operators import paths, served
 from ecomlens.operators import recommend as rec
 from ecomlens.plans import inputs
 from ecomlens.plans.profiling import FEATURE_EVENTS_SQL
 from ecomlens.session import run_folder
 from ecomlens.sources.checkpoint import checkpoint_table
+from ecomlens.sources.tables import read_table
+from ecomlens.streaming.feeds import parse_recommendations
 
 ALS_SEED = 42
 ANCHOR_COUNT = 20
@@ -428,3 +431,51 @@ def recommendation_job(spark: SparkSession, folder: str, k: int = 500) -> DataFr
     neighbours = rec.similar_items(vectors, anchors, NEIGHBOURS)
     items = rec.rerank_similar_items(neighbours, rates, rp)
     return rec.hybrid_scores(items, user_scores, train.select("user_id"))
+
+
+def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """From first contact to first purchase, for every shopper and product bought."""
+    return paths.purchase_paths(inputs.feature_events(spark, folder))
+
+
+PURCHASE_PATHS_SQL = f"""
+WITH e AS ({FEATURE_EVENTS_SQL}),
+p AS (SELECT user_id, product_id, min(event_time) AS first_seen,
+             min(event_time) FILTER (WHERE event_type = 'purchase') AS purchased_at
+      FROM e GROUP BY ALL HAVING purchased_at IS NOT NULL)
+SELECT p.user_id, p.product_id, first_seen, purchased_at, epoch_us(purchased_at - first_seen) / 3.6e9 AS hours_to_purchase,
+       count(*) FILTER (WHERE event_type = 'view' AND e.product_id = p.product_id) AS views,
+       count(*) FILTER (WHERE event_type = 'cart' AND e.product_id = p.product_id) AS carts,
+       count(DISTINCT user_session) FILTER (WHERE e.product_id = p.product_id) AS sessions,
+       count(DISTINCT e.product_id) FILTER (WHERE event_type = 'view' AND e.product_id <> p.product_id) AS other_products_viewed
+FROM p JOIN e ON e.user_id = p.user_id AND e.event_time BETWEEN first_seen AND purchased_at GROUP BY ALL
+"""
+
+
+def recommendation_performance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-through and conversion of every product in the recommendation lists that were sent."""
+    sent = parse_recommendations(read_table(spark, folder, "rec_messages"))
+    shown = sent.select("user_id", F.col("msg_time").alias("shown_at"), F.posexplode("recommendations").alias("at", "item"))
+    return served.recommendation_performance(
+        shown.select("user_id", "item.product_id", "shown_at", (F.col("at") + 1).alias("position")),
+        inputs.normalized_clickstream(spark, folder).select("user_id", "product_id", "event_time", "event_type"))
+
+
+RECOMMENDATION_PERFORMANCE_SQL = """
+WITH m AS (SELECT msg_time, CAST(value ->> 'user_id' AS BIGINT) AS user_id, value::JSON -> 'recommendations' AS items
+           FROM rec_messages WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
+i AS (SELECT msg_time, user_id, pos, CAST(json_extract(items, '$[' || (pos - 1) || '].product_id') AS BIGINT) AS product_id
+      FROM (SELECT *, unnest(range(1, CAST(json_array_length(items) AS BIGINT) + 1)) AS pos FROM m)),
+e AS (SELECT DISTINCT user_id, product_id, event_type, try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS event_time
+      FROM clickstream WHERE event_type IN ('view', 'purchase')),
+s AS (SELECT i.product_id, i.pos, coalesce(bool_or(event_type = 'view'), false) AS clicked,
+             coalesce(bool_or(event_type = 'purchase'), false) AS converted
+      FROM (SELECT *, row_number() OVER () AS n FROM i WHERE product_id IS NOT NULL) i
+      LEFT JOIN e ON e.user_id = i.user_id AND e.product_id = i.product_id
+        AND e.event_time >= i.msg_time AND e.event_time < i.msg_time + INTERVAL 7 DAY
+      GROUP BY n, i.product_id, i.pos)
+SELECT product_id, count(*) AS impressions, avg(pos) AS average_position, count_if(clicked) AS clicks,
+       count_if(converted) AS conversions, count_if(clicked) / count(*) AS click_through_rate,
+       count_if(converted) / count(*) AS conversion_rate
+FROM s GROUP BY product_id
+"""

@@ -2,22 +2,23 @@
 
 Each micro-batch is decoded once, then written to every table under its
 batch id. Facts and rejects are overwritten per batch, so a batch replayed
-after a failure replaces its own output. Dimensions are stored in hash
-buckets of their key; a batch merges its rows only into the buckets its keys
-fall in, keeping the latest row per key, so a batch costs its own size plus
-those buckets rather than a rewrite of the whole dimension. Keeping the
-latest row is idempotent, so a replayed batch merges to the same result. The
+after a failure replaces its own output. Dimensions keep the latest row per
+key and are stored as versioned buckets: a batch costs its own size plus the
+buckets that its keys fall in, and a crash loses no earlier row. The
 checkpoint records which input was consumed, so a restart neither repeats
 nor loses messages.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecomlens.functions.dates import hour_start
 from ecomlens.operators import warehouse as wh
+from ecomlens.streaming.keyed_table import KeyedTable
 
 FACTS = ("transaction_fact", "campaign_fact")
 DIMENSIONS = {"customer_dimension": "customer_id", "product_dimension": "product_id", "time_dimension": "time_id"}
@@ -26,19 +27,10 @@ _ORDER = ["_event_time", "_msg_time", "_msg_partition", "_msg_offset"]
 
 def _dimension_rows(events: DataFrame) -> dict[str, DataFrame]:
     """Dimension rows of one batch, each with its ordering columns."""
-    order = [F.col("event_time").alias("_event_time"), F.col("msg_time").alias("_msg_time"),
-             F.col("msg_partition").alias("_msg_partition"), F.col("msg_offset").alias("_msg_offset")]
-    main, sub, sub2 = wh.category_levels(F.col("category_code"))
-    customers = events.select(
-        F.col("user_id").alias("customer_id"), "first_name", "last_name", "start_date", "email",
-        F.col("phone_number").alias("phone"), "country", "city", wh.gender_label(F.col("gender")).alias("gender"),
-        "age", *order)
-    products = events.select(
-        "product_id", "category_id", "category_code", "brand", "price", main.alias("main_category"),
-        sub.alias("sub_category"), sub2.alias("sub_category2"),
-        wh.price_range(F.col("price")).alias("price_range"), *order)
-    hours = events.select(*wh.time_attributes(hour_start("event_time")), *order)
-    return {"customer_dimension": customers, "product_dimension": products, "time_dimension": hours}
+    order = [F.col(name[1:]).alias(name) for name in _ORDER]
+    return {"customer_dimension": events.select(*wh.customer_columns(), *order),
+            "product_dimension": events.select(*wh.product_columns(), *order),
+            "time_dimension": events.select(*wh.time_attributes(hour_start("event_time")), *order)}
 
 
 def _latest_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -47,41 +39,18 @@ def _latest_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{c}").alias(c) for c in _ORDER + cols])
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+def dimension_table(out: str, name: str, buckets: int = 64) -> KeyedTable:
+    key = DIMENSIONS[name]
+    return KeyedTable(f"{out}/{name}", [key], partial(_latest_per_key, key=key), buckets)
 
 
 def read_dimension(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     """The current dimension table, or None before the first batch."""
-    folder = f"{out}/{name}"
-    if not _exists(spark, folder):
-        return None
-    return spark.read.parquet(folder).drop("bucket")
-
-
-def _merge_dimension(spark: SparkSession, rows: DataFrame, out: str, name: str, buckets: int) -> None:
-    key = DIMENSIONS[name]
-    folder = f"{out}/{name}"
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    existing = _exists(spark, folder)
-    if existing:
-        touched = rows.select("bucket").distinct()
-        current = spark.read.parquet(folder).join(F.broadcast(touched), "bucket")
-        rows = current.unionByName(rows)
-    merged = _latest_per_key(rows.drop("bucket"), key).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if existing:
-        # Written to the checkpoint folder first: the overwrite below replaces files the merge reads.
-        merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(folder))
+    return dimension_table(out, name).read(spark)
 
 
 def write_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 64) -> None:
     """Fan one micro-batch out to rejects, facts and merged dimensions."""
-    spark = batch.sparkSession
     parsed = wh.parse_change_events(batch).persist()
     try:
         rejects = parsed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
@@ -90,7 +59,7 @@ def write_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 64) ->
         wh.transaction_fact(events).write.mode("overwrite").parquet(f"{out}/transaction_fact/batch={batch_id}")
         wh.campaign_fact(events).write.mode("overwrite").parquet(f"{out}/campaign_fact/batch={batch_id}")
         for name, rows in _dimension_rows(events).items():
-            _merge_dimension(spark, rows, out, name, buckets)
+            dimension_table(out, name, buckets).merge(rows, batch_id)
     finally:
         parsed.unpersist()
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ecomlens.plans import churn, lifetime, profiling, recommendation, segmentation, warehouse
+from ecomlens.plans import churn, lifetime, profiling, recommendation, segmentation, streams, warehouse
 from oracle import compare_query, duck
 
 CASES = {
@@ -55,6 +55,10 @@ CASES = {
     "transaction_fact": (warehouse.transaction_fact, warehouse.TRANSACTION_FACT_SQL),
     "campaign_fact": (warehouse.campaign_fact, warehouse.CAMPAIGN_FACT_SQL),
     "warehouse_events": (warehouse.warehouse_events, warehouse.WAREHOUSE_EVENTS_SQL),
+    "purchase_paths": (recommendation.purchase_paths, recommendation.PURCHASE_PATHS_SQL),
+    "recommendation_performance_job": (recommendation.recommendation_performance_job,
+                                       recommendation.RECOMMENDATION_PERFORMANCE_SQL),
+    "abandoned_carts_stream": (streams.abandoned_carts_stream, streams.ABANDONED_CARTS_SQL),
     "product_features": (recommendation.product_features, recommendation.PRODUCT_FEATURES_SQL),
     "category_features": (recommendation.category_features, recommendation.CATEGORY_FEATURES_SQL),
     "relative_price": (recommendation.relative_price, recommendation.RELATIVE_PRICE_SQL),
