@@ -42,6 +42,8 @@ def split_flag(*cols: str, seed: int, share: float) -> Column:
 # Factor blocks of a fit. The starting factors follow the blocks, so the number
 # is fixed rather than taken from the data or the cluster; raise it for large fits.
 ALS_BLOCKS = 10
+SEARCH_BLOCKS = 1
+LAST_NUMBER = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,9 @@ def numbered_pairs(matrix: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     matrix = checkpoint_table(matrix.select("user_id", "product_id", "interaction"),
                               run_folder(matrix.sparkSession, "interactions"))
     users = sorted_ranks(matrix, "user_id", "user_no")
-    products = sorted_ranks(matrix, "product_id", "product_no")
+    # Of equal ratings at the end of a list, MLlib keeps the larger numbers. These are the smaller ids.
+    products = sorted_ranks(matrix, "product_id", "_rank").select(
+        "product_id", (F.lit(LAST_NUMBER) - F.col("_rank")).alias("product_no"))
     pairs = checkpoint_table(matrix.join(users, "user_id").join(products, "product_id"),
                              run_folder(matrix.sparkSession, "numbered-pairs"))
     return pairs, users, products
@@ -104,11 +108,15 @@ def evaluate_recommender(recommender: Recommender, test_pairs: DataFrame) -> Dat
 
 
 def tune_recommender(matrix: DataFrame, folds: int = 5, seed: int = 42, parallelism: int = 8,
-                     ranks=RANK_GRID, regs=REG_GRID, alphas=ALPHA_GRID) -> DataFrame:
-    """Mean k-fold RMSE of every (rank, reg, alpha); ``best`` marks the lowest."""
+                     ranks=RANK_GRID, regs=REG_GRID, alphas=ALPHA_GRID, blocks: int = SEARCH_BLOCKS) -> DataFrame:
+    """Mean k-fold RMSE of every (rank, reg, alpha); ``best`` marks the lowest.
+
+    A search runs ``parallelism`` fits at once, so each one needs few ``blocks``. Raise them where a fit's factors
+    don't fit a task's memory.
+    """
     pairs, _, _ = numbered_pairs(matrix)
     fold = F.pmod(F.xxhash64("user_id", "product_id", F.lit(seed)), F.lit(folds)).cast("int")
-    als = _als(seed=seed)
+    als = _als(seed=seed, blocks=blocks)
     grid = (ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs))
             .addGrid(als.alpha, list(alphas)).build())
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="interaction", predictionCol="prediction")
@@ -127,10 +135,9 @@ def recommend_for_users(recommender: Recommender, users: DataFrame, k: int = 500
     """Top-k products per known user, rank 1 best, ties by smaller product id."""
     subset = users.select("user_id").distinct().join(recommender.users, "user_id")
     recs = recommender.model.recommendForUserSubset(subset.select("user_no"), k)
-    # Native struct ordering: highest rating first, then smaller number, which is the smaller product id.
-    keyed = F.transform(recs["recommendations"], lambda r: F.struct(
-        (-r["rating"]).alias("neg_rating"), r["product_no"].alias("product_no"), r["rating"].alias("rating")))
-    ranked = recs.select("user_no", F.posexplode(F.sort_array(keyed)).alias("pos", "item")).select(
+    # Native struct ordering: highest rating first, then larger number, which is the smaller product id.
+    keyed = F.transform(recs["recommendations"], lambda r: F.struct(r["rating"], r["product_no"]))
+    ranked = recs.select("user_no", F.posexplode(F.sort_array(keyed, asc=False)).alias("pos", "item")).select(
         "user_no", (F.col("pos") + 1).cast("int").alias("rank"), "item.product_no",
         F.col("item.rating").cast("double").alias("rating"))
     return (ranked.join(recommender.products, "product_no").join(subset, "user_no")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecomlens.operators import clv
+from ecomlens.operators import clv, recommend
 from ecomlens.plans import churn as churn_plans
 from ecomlens.plans import recommendation
 
@@ -167,3 +167,26 @@ def test_split_is_stable_under_repartitioning(spark, sf0001):
     assert all(b[k] == v for k, v in a.items())
     share = sum(a.values()) / len(a)
     assert abs(share - 0.3) <= 4 * math.sqrt(0.21 / len(a))
+
+
+def test_recommended_lists_cut_ties_by_smaller_product(spark):
+    # Three products that nobody can tell apart.
+    rows = [(user, product, 1.0) for user in range(6) for product in (30, 10, 20)]
+    matrix = spark.createDataFrame(rows, "user_id long, product_id long, interaction double")
+    model, train, _ = recommend.train_recommender(matrix, rank=2, test=0.0)
+    lists = recommend.recommend_for_users(model, train, 3).collect()
+    whole = sorted((r["user_id"], -r["rating"], r["product_id"]) for r in lists)
+    for k in (1, 2):
+        cut = {(r["user_id"], r["rank"], r["product_id"]) for r in recommend.recommend_for_users(model, train, k).collect()}
+        assert cut == {(user, i + 1, product) for user in {w[0] for w in whole} for i, (_, _, product)
+                       in enumerate([w for w in whole if w[0] == user][:k])}
+    assert len(lists) == 18
+
+
+def test_search_scores_every_setting_and_marks_the_lowest_error(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(u), int(p), float(rng.integers(1, 9))) for u in range(30) for p in rng.choice(20, 8, replace=False)]
+    matrix = spark.createDataFrame(rows, "user_id long, product_id long, interaction double")
+    found = recommend.tune_recommender(matrix, folds=2, ranks=(2, 3), regs=(0.1,), alphas=(0.0, 1.0)).collect()
+    assert {(r["rank"], r["reg"], r["alpha"]) for r in found} == {(k, 0.1, a) for k in (2, 3) for a in (0.0, 1.0)}
+    assert [r["mean_rmse"] for r in found if r["best"]] == [min(r["mean_rmse"] for r in found)]
