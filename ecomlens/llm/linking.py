@@ -21,6 +21,8 @@ from ecomlens.session import run_folder
 from ecomlens.sources.checkpoint import checkpoint_table
 
 BLOCK_ROWS = 96
+#: Slices of a large group of small sets, such as lines.
+SLICE_ROWS = 512
 PIVOT_ROUNDS = 3
 LINK_BITS, LEAVE_BITS = 0.45, 0.75
 
@@ -116,14 +118,14 @@ def candidate_groups(items: DataFrame, samples: int = 0) -> DataFrame:
     return components(links).withColumnRenamed("component_id", "group_id")
 
 
-def dealt_in_blocks(groups: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def dealt_in_blocks(groups: DataFrame, block_rows: int = BLOCK_ROWS, slice_rows: int | None = None) -> DataFrame:
     """``id, block``: every two members of a group meet in at least one block.
 
-    Small groups share blocks. A large group is cut into slices of about
-    ``block_rows``, and each two slices make a block.
+    Small groups share blocks of about ``block_rows``. A large group is cut into slices of about
+    ``slice_rows`` (the same by default), and each two slices make a block.
     """
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("size"))
-    slices = F.ceil(F.col("size") / block_rows).cast("int")
+    slices = F.ceil(F.col("size") / (slice_rows or block_rows)).cast("int")
     total = groups.count()
     bins = max(1, 2 * total // block_rows)
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
@@ -203,12 +205,12 @@ def _shared_by_pair(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return np.bincount(owners[1:][twice], minlength=len(left))
 
 
-def dealt_across(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def dealt_across(members: DataFrame, block_rows: int = BLOCK_ROWS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """``id, block``: every member of a group with ``side`` 0 meets every one with ``side`` 1 in a block.
 
-    Both sides are cut into slices of about ``block_rows``, and each two slices of different sides make a block.
+    Both sides are cut into slices of about ``slice_rows``, and each two slices of different sides make a block.
     """
-    slices = [F.greatest(F.lit(1), F.ceil(F.count_if(F.col("side") == side) / block_rows)).cast("int")
+    slices = [F.greatest(F.lit(1), F.ceil(F.count_if(F.col("side") == side) / slice_rows)).cast("int")
               .alias(f"slices_{side}") for side in (0, 1)]
     sizes = members.groupBy("group_id").agg(*slices).withColumn("small", F.col("slices_0") + F.col("slices_1") == 2)
     bins = F.lit(max(1, members.count() // block_rows))
@@ -260,7 +262,7 @@ def links_within(groups: DataFrame, sets: DataFrame, percent: int,
         if groups.isEmpty():
             break
     else:
-        dealt.append(dealt_in_blocks(groups))
+        dealt.append(dealt_in_blocks(groups, slice_rows=SLICE_ROWS))
     if dealt:
         links.append(confirmed_links(reduce(DataFrame.union, dealt).join(sets, "id"), percent, to_sets))
     return reduce(DataFrame.union, links)
