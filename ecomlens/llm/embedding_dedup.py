@@ -76,7 +76,8 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = 0.9) -> DataF
     more of them a vector is in, so that about one link in a thousand is missed at most. ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest id reachable over links, and
     one vector of each component is ``kept``. Vectors without a direction (null, zero, null or
-    non-finite components) are linked with nothing. Other columns are not read.
+    non-finite components) are linked with nothing. Other columns are not read. Repeated rows stay, and
+    count as copies of each other.
 
     Equal vectors are one row with a number of copies. Centres are fitted on at most ``SAMPLE_PER_CELL``
     vectors for each cell; all vectors are assigned and compared. A large cell is cut into blocks.
@@ -130,7 +131,8 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = 0.9) -> DataF
     result = (classes.join(counts, "id", "left").join(groups, "id", "left")
               .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component_id", "id").alias("component_id")))
-    members = vectors.join(result, "embedding").select("vec_id", "n_links", "component_id")
+    members = (vectors.join(result, "embedding").groupBy("vec_id")
+               .agg(F.min(F.struct("component_id", "n_links")).alias("found")).select("vec_id", "found.*"))
     return (table.select("vec_id").join(members, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))

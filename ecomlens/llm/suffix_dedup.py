@@ -85,6 +85,10 @@ def _stretch_rows(docs: DataFrame, length: int) -> DataFrame:
                 place = ((first - offsets[texts] + before) << 16) | ((at - first) << 8) | (last - first + 1)
                 order = np.lexsort((place, docs_at, whole, grams))
                 grams, whole, docs_at, place = grams[order], whole[order], docs_at[order], place[order]
+                # A repeated row is the same document, not an earlier one.
+                once = np.ones(len(order), dtype=bool)
+                once[1:] = (whole[1:] != whole[:-1]) | (docs_at[1:] != docs_at[:-1]) | (place[1:] != place[:-1])
+                grams, whole, docs_at, place, order = (c[once] for c in (grams, whole, docs_at, place, order))
                 again = np.zeros(len(order), dtype=bool)
                 again[1:] = (grams[1:] == grams[:-1]) & (whole[1:] == whole[:-1])
                 whole[again] = 0
@@ -225,8 +229,9 @@ def _later_passages(texts: list[bytes], sampled: list[int], docs: np.ndarray, st
     doc, start = docs[rows], starts[rows] + inner
     order = np.lexsort((start, doc, keys))
     again = np.zeros(len(order), dtype=bool)
-    again[1:] = keys[order][1:] == keys[order][:-1]
-    return doc[order][again], start[order][again]
+    keys, doc, start = keys[order], doc[order], start[order]
+    again[1:] = (keys[1:] == keys[:-1]) & ((doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))
+    return doc[again], start[again]
 
 
 def _merged(runs: DataFrame, length: int) -> DataFrame:
@@ -273,7 +278,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     passages = F.col("place").bitwiseAND(255)
     sure = rows.where("again").select("doc_id", F.shiftright("place", 16).alias("start"),
                                       (passages + length - 1).alias("size"))
-    wanted = rows.where("not again").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    wanted = rows.where("not again").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     pieces = linking.save(_pieces(texts.join(wanted, "doc_id"), length), "pieces")
     ranges = min(MOST_RANGES, 1 + pieces.count() // RANGE_ITEMS)
     sample = (pieces.select(F.substring("suffix", 1, GRAM).alias("gram"), F.xxhash64("doc_id", "start").alias("turn"))
@@ -303,7 +308,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
 
     Null counts as an empty text. Texts shorter than ``length`` bytes stay whole. ``n_spans`` is the number of
     separate stretches removed. A cut can fall inside a character; ``readable`` turns ``kept`` into
-    text. Other columns pass unchanged, but for own ones of these names.
+    text. Other columns pass unchanged, but for own ones of these names. Repeated rows, with equal ``doc_id`` and
+    text, are one document: all lose what it repeats of earlier text, and nothing to each other.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*added)
