@@ -21,6 +21,7 @@ from ecomlens.llm import hashing, linking
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 LEAST_SLICES, MOST_SLICES, SLICE_PIECES = 16, 1024, 1_000_000
+LEAST_REPEATS = 10
 #: The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 UNUSUAL = re.compile("[^\x00-\x7f\xa0-ɏ‐-…]")
@@ -89,33 +90,40 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
         encode, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def fit_patterns(counts: np.ndarray, size: int, rounds: int = 300) -> list[tuple[tuple[int, ...], int]]:
+def full_patterns(counts: np.ndarray, size: int) -> np.ndarray:
+    """Every choice of two or three lengths that occur and fill ``size`` exactly, one a row; two end with a 0."""
+    lengths = np.flatnonzero(counts[:size])
+    lengths = np.concatenate([[0], lengths[lengths > 0]])
+    first, second = (side.ravel() for side in np.meshgrid(lengths, lengths, indexing="ij"))
+    last = size - first - second
+    kept = (first <= second) & (second <= last) & (second > 0)
+    kept[kept] = counts[last[kept]] > 0
+    return np.stack([last, second, first], axis=1)[kept]
+
+
+def fit_patterns(counts: np.ndarray, size: int, rounds: int = 100) -> list[tuple[tuple[int, ...], int]]:
     """Full patterns of two or three lengths, and how often to repeat each, by non-negative least squares.
 
-    ``counts[n]`` is the number of pieces of length n. Multiplicative steps keep the repeat counts
-    non-negative while the squared distance to ``counts`` falls. They are then rounded, most frequent pattern
-    first, to what is left of each length.
+    ``counts[n]`` is the number of pieces of length n. Patterns of two lengths are fitted first, those of three to what
+    they leave. Multiplicative steps keep the repeat counts non-negative while the squared distance to the counts
+    falls. They are then rounded down. Patterns of three that repeat less than ``LEAST_REPEATS`` times count as 0, as
+    rounding would spoil them and take short pieces that fill gaps better.
     """
-    patterns = [(a, size - a) for a in range(1, size // 2 + 1)]
-    patterns += [(a, a, size - 2 * a) for a in range(1, (size + 1) // 2) if 3 * a != size]
-    patterns = [p for p in patterns if all(counts[n] for n in p)]
-    if not patterns:
-        return []
-    members = np.array([p if len(p) == 3 else (*p, 0) for p in patterns])
-    target = counts.astype(float)
-    target[0] = 0
-    repeats = np.ones(len(patterns))
-    for _ in range(rounds):
-        fitted = np.bincount(members.ravel(), weights=np.repeat(repeats, 3), minlength=size + 1)
-        fitted[0] = 0
-        repeats *= target[members].sum(axis=1) / np.maximum(fitted[members].sum(axis=1), 1e-12)
     left, chosen = counts.copy(), []
-    for i in np.argsort(-repeats, kind="stable"):
-        lengths, uses = np.unique(patterns[i], return_counts=True)
-        times = int(min(round(repeats[i]), (left[lengths] // uses).min()))
-        if times > 0:
-            left[lengths] -= times * uses
-            chosen.append((patterns[i], times))
+    left[[0, size]] = 0
+    patterns = full_patterns(left, size)
+    for members, least in ((patterns[patterns[:, 2] == 0], 1), (patterns[patterns[:, 2] > 0], LEAST_REPEATS)):
+        target, repeats = left.astype(float), np.ones(len(members))
+        for _ in range(rounds):
+            fitted = np.bincount(members.ravel(), weights=np.repeat(repeats, 3), minlength=size + 1)
+            fitted[0] = 0
+            repeats *= target[members].sum(axis=1) / np.maximum(fitted[members].sum(axis=1), 1e-12)
+        for i in np.argsort(-repeats, kind="stable")[:np.count_nonzero(repeats >= least)]:
+            lengths, uses = np.unique(members[i][members[i] > 0], return_counts=True)
+            times = min(int(repeats[i]), int((left[lengths] // uses).min()))
+            if times > 0:
+                left[lengths] -= times * uses
+                chosen.append((tuple(np.repeat(lengths, uses)[::-1].tolist()), times))
     return chosen
 
 
@@ -142,18 +150,15 @@ def best_fit_patterns(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ..
 def packing_plan(counts: np.ndarray, size: int) -> pd.DataFrame:
     """Where the pieces of each length go: those ranked ``low`` to ``high`` start at ``offset`` of one sequence each.
 
-    Fitted patterns with best fit for the rest are taken unless best fit alone needs fewer sequences, as it can
-    when there are few pieces of each length.
+    Full sequences follow fitted patterns; best fit packs the pieces that these leave.
     """
     chosen = [((size,), int(counts[size]))] if counts[size] else []
     left = counts.copy()
     left[size] = 0
-    alone = best_fit_patterns(left, size)
     fitted = fit_patterns(left, size)
     for pattern, times in fitted:
         np.subtract.at(left, list(pattern), times)
-    fitted += best_fit_patterns(left, size)
-    chosen += min(fitted, alone, key=lambda patterns: sum(times for _, times in patterns))
+    chosen += fitted + best_fit_patterns(left, size)
     taken, sequence, rows = np.zeros(size + 1, dtype=np.int64), 0, []
     for pattern, times in chosen:
         offset = 0
@@ -168,37 +173,36 @@ def packing_plan(counts: np.ndarray, size: int) -> pd.DataFrame:
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the sequence that each goes to (``sequence_id``) and its place there (``offset``).
 
-    ``pieces`` has ``doc_id``, ``piece``, ``length`` (1 to ``size``) and any other columns. Only the
-    counts of the lengths reach the driver; the plan made from them has a few thousand rows at any scale. Pieces are
-    numbered within their length in slices, so that a frequent length is spread over many tasks.
+    ``pieces`` has ``doc_id``, ``piece``, ``length`` (1 to ``size``) and any other columns, whatever their names; own
+    ``sequence_id`` and ``offset`` are replaced. Every row gets a place of its own, repeated ones too, and an empty
+    table stays empty. Only the counts of the lengths reach the driver; the plan made from them grows with the number
+    of different patterns, not of pieces. Pieces are numbered within their length in slices, so that a frequent length
+    is spread over many tasks, and without their other columns, which only meet their places at the end.
     """
-    pieces = linking.save(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    kept = linking.save(pieces.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "pieces")
     spark = pieces.sparkSession
-    total = pieces.count()
-    slices = min(MOST_SLICES, LEAST_SLICES + total // SLICE_PIECES)
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)).alias("_slice")
-    sizes = pieces.groupBy("length", part).agg(F.count("*").alias("_count"))
-    before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = linking.save(sizes.withColumn("_before", F.coalesce(F.sum("_count").over(before), F.lit(0))), "sizes")
+    slices = min(MOST_SLICES, LEAST_SLICES + kept.count() // SLICE_PIECES)
+    slim = kept.select("number", "row.doc_id", "row.piece", "row.length",
+                       F.pmod(F.xxhash64("number"), F.lit(slices)).alias("slice"))
+    before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = slim.groupBy("length", "slice").agg(F.count("*").alias("count"))
+    sizes = linking.save(sizes.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))), "sizes")
     counts = np.zeros(size + 1, dtype=np.int64)
-    for row in sizes.groupBy("length").agg(F.sum("_count").alias("count")).collect():
-        counts[row["length"]] = row["count"]
-    plan = packing_plan(counts, size)
-    if plan.empty:
-        none = F.lit(None).cast("long")
-        return pieces.withColumns({"sequence_id": none, "offset": none})
-    by_length = spark.createDataFrame(plan).groupBy("length").agg(
-        F.sort_array(F.collect_list(F.struct("low", "high", "first_sequence", "offset"))).alias("_plan"))
-    rank = F.row_number().over(Window.partitionBy("length", "_slice").orderBy("doc_id", "piece")) - 1
-    ranked = (pieces.select("*", part).withColumn("_rank", rank)
-              .join(F.broadcast(sizes.drop("_count")), ["length", "_slice"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before"))
+    for row in sizes.groupBy("length").agg(F.sum("count").alias("total")).collect():
+        counts[row["length"]] = row["total"]
+    plan = spark.createDataFrame(packing_plan(counts, size), "length long, low long, high long, first_sequence long, offset long")
+    by_length = plan.groupBy("length").agg(
+        F.sort_array(F.collect_list(F.struct("low", "high", "first_sequence", "offset"))).alias("plan"))
+    rank = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "number")) - 1
+    ranked = (slim.withColumn("rank", rank)
+              .join(F.broadcast(sizes.drop("count")), ["length", "slice"])
+              .withColumn("rank", F.col("rank") + F.col("before"))
               .join(F.broadcast(by_length), "length"))
-    place = F.filter("_plan", lambda p: (p["low"] <= F.col("_rank")) & (F.col("_rank") < p["high"]))[0]
-    return (ranked.withColumn("_place", place)
-            .withColumns({"sequence_id": F.col("_place.first_sequence") + F.col("_rank") - F.col("_place.low"),
-                          "offset": F.col("_place.offset")})
-            .select(*pieces.columns, "sequence_id", "offset"))
+    place = F.filter("plan", lambda p: (p["low"] <= F.col("rank")) & (F.col("rank") < p["high"]))[0]
+    places = ranked.withColumn("place", place).select(
+        "number", (F.col("place.first_sequence") + F.col("rank") - F.col("place.low")).alias("sequence_id"), "place.offset")
+    return kept.join(places.hint("shuffle_hash"), "number").select("row.*", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

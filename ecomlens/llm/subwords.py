@@ -67,9 +67,10 @@ class SubwordVocabulary:
 
         In sorted order, words follow each other as in a depth-first walk through their trie. The best
         score up to a position depends only on the prefix, so what a word shares with the one before is kept.
+        Each position holds its last piece and where that starts, so memory grows with the length of a word.
         """
         find, none = self.tails.get, (None,)
-        scores, encoded = [0.0], [b""]
+        scores, origins, pieces = [0.0], [0], [b""]
         found, before = {}, ""
         for word in sorted(words):
             shared = 0
@@ -77,7 +78,7 @@ class SubwordVocabulary:
                 if old != new:
                     break
                 shared += 1
-            del scores[shared + 1:], encoded[shared + 1:]
+            del scores[shared + 1:], origins[shared + 1:], pieces[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 last = find(word[end - 1]) or self.spelled(word[end - 1])
                 best, origin, ids = scores[end - 1] + last[0], end - 1, last[1]
@@ -88,8 +89,13 @@ class SubwordVocabulary:
                     if piece and scores[start] + piece[0] >= best:
                         best, origin, ids = scores[start] + piece[0], start, piece[1]
                 scores.append(best)
-                encoded.append(encoded[origin] + ids)
-            found[word] = encoded[-1]
+                origins.append(origin)
+                pieces.append(ids)
+            path, end = [], len(word)
+            while end:
+                path.append(pieces[end])
+                end = origins[end]
+            found[word] = b"".join(reversed(path))
             before = word
         return found
 
@@ -154,10 +160,9 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: number and checksum of its ids, and whether decoding them gives the text back."""
+    """Per document: its ids, how many there are, and whether decoding them gives the text back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     read_back = decode_texts(encode_texts(docs, path), path)
     text = F.coalesce(F.replace("text", F.lit(MARK), F.lit(" ")), F.lit(""))
-    return read_back.select("doc_id", F.size("ids").alias("n_ids"),
-                            F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == text).alias("round_trip"))
+    return read_back.select("doc_id", "ids", F.size("ids").alias("n_ids"), (F.col("decoded") == text).alias("round_trip"))

@@ -101,6 +101,23 @@ def test_packing_keeps_every_token_without_gaps(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), path)).isEmpty()
 
 
+def test_packing_gives_repeated_rows_their_own_places_and_keeps_other_columns(spark):
+    pieces = spark.range(40).select((F.col("id") % 4).alias("doc_id"), F.lit(0).alias("piece"), (F.col("id") % 4 + 1).alias("length"),
+                                    *[F.col("id").alias(name) for name in ("number", "rank", "slice", "plan", "offset", "row")])
+    rows = packing.pack(pieces, 8).toPandas()
+    assert sorted(rows["number"]) == sorted(rows["row"]) == list(range(40))
+    assert (rows["number"] % 4 == rows["doc_id"]).all()
+    for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 8
+
+
+def test_patterns_of_two_or_three_lengths_fill_a_sequence():
+    counts = np.array([0, 3, 0, 2, 5, 1, 0, 0, 9])
+    expected = {(a, b, c) for a in range(9) for b in range(1, a + 1) for c in range(b + 1)
+                if a + b + c == 8 and a < 8 and all(n == 0 or counts[n] for n in (a, b, c))}
+    assert {tuple(p) for p in packing.full_patterns(counts, 8).tolist()} == expected
+
+
 def test_fitted_patterns_never_use_more_than_there_is():
     counts = np.random.default_rng(5).integers(0, 40, 129)
     counts[0] = 0
@@ -134,6 +151,12 @@ def test_subwords_have_the_best_score_and_decode(spark):
         assert sum(model.get_score(i) for i in ids) == best(word)
 
 
+def test_a_word_of_a_million_letters():
+    vocabulary = subwords.SubwordVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word = "acgtta" * 170_000
+    assert vocabulary.decode(vocabulary.encode([word])[0].tolist()) == word
+
+
 def test_shorter_words_give_the_same_pieces():
     vocabulary = subwords.SubwordVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["One, two... (three)!\nfour_5 six7eight  \"nine\" ten½ m².\n", "a.b/c-d's", " ", "__init__ ▁x"]
