@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -303,3 +304,23 @@ def hybrid_scores(item_scores: DataFrame, user_scores: DataFrame, users: DataFra
     filled = F.coalesce(F.col("user_score"), F.lit(MISSING_USER_SCORE) * lowest)
     hybrid = F.when(filled.isNull(), F.col("item_score")).otherwise((F.col("item_score") + filled) / 2)
     return grid.select("user_id", "anchor_id", "product_id", hybrid.alias("hybrid_score"))
+
+
+def hit_rates(bought: DataFrame, lists: DataFrame, best_sellers: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """How many later purchases the first k of each shopper's list hold, and the first k best sellers, for each k.
+
+    ``bought`` has each tested ``user_id, product_id`` once. ``lists`` (``user_id, product_id, rank``) and
+    ``best_sellers`` (``product_id, rank``) count from 1; the latter has as many rows as the largest size at most.
+    ``recall`` is the share of purchases found and ``reach`` the share of shoppers with one found; null without purchases.
+    """
+    places = (bought.join(lists.select("user_id", "product_id", F.col("rank").alias("recommender")), ["user_id", "product_id"], "left")
+              .join(F.broadcast(best_sellers.select("product_id", F.col("rank").alias("best_seller"))), "product_id", "left"))
+    found = {f"{kind}_{k}": F.count_if(F.col(kind) <= k) for kind in ("recommender", "best_seller") for k in sizes}
+    shoppers = places.groupBy("user_id").agg(F.count("*").alias("purchases"), *[c.alias(name) for name, c in found.items()])
+    totals = shoppers.agg(F.count("*").alias("shoppers"), F.sum("purchases").alias("purchases"), *[
+        F.struct((F.sum(name) / F.sum("purchases")).alias("recall"), F.avg((F.col(name) > 0).cast("double")).alias("reach")).alias(name)
+        for name in found])
+    return totals.select(F.inline(F.array(*[F.struct(
+        F.lit(k).alias("k"), "shoppers", F.coalesce("purchases", F.lit(0)).alias("purchases"),
+        *[F.col(f"{kind}_{k}.{rate}").alias(f"{kind}_{rate}") for rate in ("recall", "reach") for kind in ("recommender", "best_seller")])
+        for k in sizes])))

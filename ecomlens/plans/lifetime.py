@@ -179,3 +179,8 @@ def warehouse_segmentation_job(spark: SparkSession, folder: str, as_of: str = ST
     url = url or jdbc.private_database_url("segments")
     jdbc.write_segments(table, url, "segments")
     return jdbc.read_warehouse(spark, url, "segments", schema=table.schema, partition_column="user_id")
+
+
+def clv_backtest_job(spark: SparkSession, folder: str, start: str = "2020-01-01") -> DataFrame:
+    """Purchases and revenue predicted from the time before ``start``, beside those of the 60 days after."""
+    return clv.backtest(inputs.campaign_sessions(spark, folder), start)

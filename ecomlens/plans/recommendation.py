@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecomlens.functions.dates import utc_timestamp
 from ecomlens.functions.ranking import top_k
 from ecomlens.operators import features as feat
-from ecomlens.operators import paths, served
+from ecomlens.operators import baskets, cleaning, paths, served
 from ecomlens.operators import recommend as rec
 from ecomlens.plans import inputs
-from ecomlens.plans.profiling import FEATURE_EVENTS_SQL
+from ecomlens.plans.profiling import EVENTS_SQL, FEATURE_EVENTS_SQL
 from ecomlens.session import run_folder
 from ecomlens.sources.checkpoint import checkpoint_table
 from ecomlens.sources.tables import read_table
@@ -479,3 +480,34 @@ SELECT product_id, count(*) AS impressions, avg(pos) AS average_position, count_
        count_if(converted) / count(*) AS conversion_rate
 FROM s GROUP BY product_id
 """
+
+
+def bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that the same shoppers buy, with the share and lift of each pair, for cross-selling."""
+    events = inputs.normalized_clickstream(spark, folder)
+    return baskets.bought_together(cleaning.purchases_only(events.where(F.col("event_time").isNotNull())))
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT user_id, product_id FROM ({EVENTS_SQL}) WHERE event_type = 'purchase' AND event_time IS NOT NULL),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+p AS (SELECT b.product_id, o.product_id AS other_product_id, count(*) AS shoppers
+      FROM b JOIN b AS o ON o.user_id = b.user_id AND o.product_id <> b.product_id GROUP BY ALL)
+SELECT p.*, shoppers / n.buyers AS share, shoppers / n.buyers / (o.buyers / (SELECT count(DISTINCT user_id) FROM b)) AS lift
+FROM p JOIN n USING (product_id) JOIN n AS o ON o.product_id = other_product_id
+"""
+
+
+def recommendation_backtest_job(spark: SparkSession, folder: str, start: str = "2020-02-01 00:00:00",
+                                sizes: tuple[int, ...] = (3, 50, 500)) -> DataFrame:
+    """Do lists trained on events before ``start`` hold what shoppers bought afterwards, and more than best sellers do?"""
+    events = inputs.feature_events(spark, folder)
+    earlier = _saved(events.where(F.col("event_time") < utc_timestamp(start)), "earlier-events")
+    matrix = feat.interaction_matrix(feat.decayed_interactions(feat.recency_weights(earlier)))
+    recommender, pairs, _ = rec.train_recommender(matrix, seed=ALS_SEED, test=0.0)
+    later = cleaning.purchases_only(events.where(F.col("event_time") >= utc_timestamp(start)))
+    bought = _saved(later.select("user_id", "product_id").distinct().join(pairs.select("user_id"), "user_id", "left_semi"),
+                    "later-purchases")
+    lists = rec.recommend_for_users(recommender, bought.select("user_id"), max(sizes))
+    best = top_k(feat.product_features(earlier), [F.col("purchases").desc(), F.col("product_id")], max(sizes))
+    return rec.hit_rates(bought, lists, best, sizes)
