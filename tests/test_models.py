@@ -190,3 +190,23 @@ def test_search_scores_every_setting_and_marks_the_lowest_error(spark):
     found = recommend.tune_recommender(matrix, folds=2, ranks=(2, 3), regs=(0.1,), alphas=(0.0, 1.0)).collect()
     assert {(r["rank"], r["reg"], r["alpha"]) for r in found} == {(k, 0.1, a) for k in (2, 3) for a in (0.0, 1.0)}
     assert [r["mean_rmse"] for r in found if r["best"]] == [min(r["mean_rmse"] for r in found)]
+
+
+def test_lists_from_many_blocks_equal_brute_force_and_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USER_BLOCK", 7)
+    monkeypatch.setattr(recommend, "PRODUCT_BLOCK", 5)
+    rng = np.random.default_rng(5)
+    rows = [(int(u), int(p) * 2**33, float(rng.integers(1, 9))) for u in range(30) for p in rng.choice(23, 8, replace=False)]
+    # Products 21 and 22 are always rated alike.
+    rows = [r for r in rows if r[1] < 21 * 2**33] + [(u, p * 2**33, 2.0) for u in range(0, 30, 3) for p in (21, 22)]
+    matrix = spark.createDataFrame(rows, "user_id long, product_id long, interaction double")
+    model, train, _ = recommend.train_recommender(matrix, rank=3, test=0.0)
+    lists = recommend.recommend_for_users(model, train, 12)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan.partition("MapInArrow")[0]
+    items = {r["product_id"]: np.array(r["factors"], dtype=float) for r in recommend.item_factors(model).collect()}
+    users = {r["user_id"]: np.array(r["features"], dtype=float) for r in
+             model.model.userFactors.withColumnRenamed("id", "user_no").join(model.users, "user_no").collect()}
+    expected = {(u, i + 1, p) for u, own in users.items() for i, (_, p) in
+                enumerate(sorted((-float(np.float32(own @ theirs)), p) for p, theirs in items.items())[:12])}
+    assert {(r["user_id"], r["rank"], r["product_id"]) for r in lists.collect()} == expected
