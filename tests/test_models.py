@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ecomlens.operators import clv, recommend
@@ -210,3 +211,14 @@ def test_lists_from_many_blocks_equal_brute_force_and_are_not_shuffled(spark, mo
     expected = {(u, i + 1, p) for u, own in users.items() for i, (_, p) in
                 enumerate(sorted((-float(np.float32(own @ theirs)), p) for p, theirs in items.items())[:12])}
     assert {(r["user_id"], r["rank"], r["product_id"]) for r in lists.collect()} == expected
+
+
+def test_forest_is_the_same_for_any_layout_of_its_rows(spark):
+    from ecomlens.operators import churn
+    rng = np.random.default_rng(6)
+    rows = [(i, Vectors.dense(rng.random(5)), float(rng.integers(0, 2))) for i in range(300)]
+    frame = spark.createDataFrame(rows, ["row_index", "features", "label"])
+    train, test = frame.where("row_index < 200"), frame.where("row_index >= 200")
+    one, many = ({tuple(r) for r in churn.churn_random_forest(train.repartition(parts), test, trees=5).collect()}
+                 for parts in (1, 7))
+    assert one == many and len(one) == 100
