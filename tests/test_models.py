@@ -222,3 +222,16 @@ def test_forest_is_the_same_for_any_layout_of_its_rows(spark):
     one, many = ({tuple(r) for r in churn.churn_random_forest(train.repartition(parts), test, trees=5).collect()}
                  for parts in (1, 7))
     assert one == many and len(one) == 100
+
+
+def test_hybrid_scores_fill_gaps_by_anchor_without_sorting_the_grid(spark):
+    items = spark.createDataFrame([(1, 10, 0.6), (1, 11, 0.4), (2, 11, 0.2), (2, 12, 0.8)],
+                                  "anchor_id long, product_id long, recommendation_score double")
+    scores = spark.createDataFrame([(7, 10, 0.5), (7, 99, 0.1)],
+                                   "user_id long, product_id long, recommendation_score double")
+    found = recommend.hybrid_scores(items, scores, spark.createDataFrame([(7,), (7,), (8,)], "user_id long"))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = {tuple(r)[:3]: r["hybrid_score"] for r in found.collect()}
+    assert rows == pytest.approx({(7, 1, 10): 0.55, (7, 1, 11): 0.425, (7, 2, 11): 0.2, (7, 2, 12): 0.8,
+                                  (8, 1, 10): 0.6, (8, 1, 11): 0.4, (8, 2, 11): 0.2, (8, 2, 12): 0.8})
+    assert found.count() == 8
