@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -213,6 +214,21 @@ def test_lists_from_many_blocks_equal_brute_force_and_are_not_shuffled(spark, mo
     assert {(r["user_id"], r["rank"], r["product_id"]) for r in lists.collect()} == expected
 
 
+def test_models_with_short_jobs_are_fitted_at_the_same_time(spark, monkeypatch):
+    from ecomlens.operators import churn
+    rows = spark.createDataFrame([(1, 1.0), (2, 0.0)], "row_index long, label double")
+    # Each fit waits for the other three.
+    together = threading.Barrier(4, timeout=30)
+    predicted = rows.select("row_index", F.lit(1).alias("prediction"))
+    for name in ("churn_adaboost", "churn_gradient_boosting", "churn_logistic", "churn_decision_tree"):
+        monkeypatch.setattr(churn, name, lambda train, test: together.wait() < 4 and predicted)
+    for name in ("churn_random_forest", "tuned_forest"):
+        monkeypatch.setattr(churn, name, lambda train, test: predicted)
+    monkeypatch.setattr(churn_plans, "_split", lambda spark, folder: (rows, rows))
+    found = churn_plans.churn_job(spark, "").collect()
+    assert len(found) == 6 and all((r["accuracy"], r["test_rows"]) == (0.5, 2) for r in found)
+
+
 def test_forest_is_the_same_for_any_layout_of_its_rows(spark):
     from ecomlens.operators import churn
     rng = np.random.default_rng(6)
