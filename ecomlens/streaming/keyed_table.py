@@ -65,7 +65,8 @@ class KeyedTable:
             versions = self._versions(spark)
             stored = self._stored(spark, {b: versions[b] for b in touched if b in versions})
             merged = rows if stored is None else self.combine(stored.unionByName(rows))
-            (merged.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket")
+            # Each bucket is brought together, or every task would write a file for each.
+            (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{self.folder}/version={batch_id}"))
         finally:
             rows.unpersist()

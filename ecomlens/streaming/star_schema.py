@@ -49,9 +49,15 @@ def read_dimension(spark: SparkSession, out: str, name: str) -> DataFrame | None
     return dimension_table(out, name).read(spark)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """The messages of a few well-compressed files, which few tasks would read, dealt out to all cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
 def write_batch(batch: DataFrame, batch_id: int, out: str, buckets: int = 64) -> None:
     """Fan one micro-batch out to rejects, facts and merged dimensions."""
-    parsed = wh.parse_change_events(batch).persist()
+    parsed = wh.parse_change_events(_spread(batch)).persist()
     try:
         rejects = parsed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
         rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")

@@ -108,3 +108,31 @@ def test_a_stop_between_two_topics_publishes_each_message_once(spark, messages,
     assert {m["transaction_id"] for m in read["campignData"]} == set(facts)
     own = {(r["customer_id"], r["city"], str(r["start_date"])) for r in events.select(*wh.customer_columns()).collect()}
     assert {(m.get("customer_id"), m.get("city"), str(m.get("start_date"))) for m in read["CustomerINFO"]} == own
+
+
+def test_a_batch_writes_one_file_for_each_bucket(spark):
+    out = run_folder(spark, "hours")
+    rows = spark.range(2000).selectExpr("id as time_id", *[f"id as {name}" for name in star_schema._ORDER])
+    table = star_schema.dimension_table(out, "time_dimension", buckets=5)
+    # Streams run their batches without adaptive plans, which would hide the number of tasks.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.merge(rows, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    files = Counter(row[0] for row in table.read(spark).select(F.input_file_name()).distinct().select(
+        F.regexp_extract(F.col("input_file_name()"), "bucket=([0-9]+)", 1)).collect())
+    assert files == {str(bucket): 1 for bucket in range(5)}
+    assert table.read(spark).count() == 2000
+
+
+def test_fields_are_read_alike_beside_one_of_another_type(spark):
+    # Made-up messages; the second of each pair has a number as brand, which is no text.
+    numbers = ['"price":7', '"price":1e3', '"price":0.30000000000000004', '"price":12345678901234567890123', '"age":3000000000']
+    values = [f'{{"payload":{{"event_time":5,"user_session":"s",{number},"brand":{brand}}}}}' for number in numbers for brand in ('"b"', "1")]
+    parsed = wh.parse_change_events(spark.createDataFrame([(value,) for value in values], "value string"))
+    by_value = {row["value"]: row.asDict() for row in parsed.select("value", "_env.payload.*", "reason").collect()}
+    for plain, mixed in zip(values[::2], values[1::2], strict=True):
+        assert by_value[plain]["brand"] == "b" and by_value[mixed]["brand"] is None
+        assert {**by_value[plain], "value": None, "brand": None} == {**by_value[mixed], "value": None}
+    assert by_value[values[4]]["price"] == 0.30000000000000004 and by_value[values[8]]["age"] is None
