@@ -251,3 +251,21 @@ def test_hybrid_scores_fill_gaps_by_anchor_without_sorting_the_grid(spark):
     assert rows == pytest.approx({(7, 1, 10): 0.55, (7, 1, 11): 0.425, (7, 2, 11): 0.2, (7, 2, 12): 0.8,
                                   (8, 1, 10): 0.6, (8, 1, 11): 0.4, (8, 2, 11): 0.2, (8, 2, 12): 0.8})
     assert found.count() == 8
+
+
+def test_only_the_products_of_a_list_are_sorted(monkeypatch):
+    rng = np.random.default_rng(6)
+    ratings = rng.integers(0, 40, (50, 300)).astype(np.float32)
+    ratings[:5] = 0
+    products = np.broadcast_to(np.arange(300) * 3, ratings.shape)
+    expected = np.argsort(-ratings, axis=1, kind="stable")[:, :7]
+    widths, argsort = [], np.argsort
+
+    def measured(values, **options):
+        widths.append(values.shape[1])
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", measured)
+    found, best = recommend._best(products, ratings, 7)
+    assert widths == [7]
+    assert (found == expected * 3).all() and (best == np.take_along_axis(ratings, expected, axis=1)).all()
