@@ -269,3 +269,18 @@ def test_only_the_products_of_a_list_are_sorted(monkeypatch):
     found, best = recommend._best(products, ratings, 7)
     assert widths == [7]
     assert (found == expected * 3).all() and (best == np.take_along_axis(ratings, expected, axis=1)).all()
+
+
+def test_search_fits_as_many_models_at_once_as_there_are_cores(spark, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def asked(**options):
+        raise Asked(options["parallelism"])
+
+    monkeypatch.setattr(recommend, "CrossValidator", asked)
+    monkeypatch.setattr(recommend, "SEARCH_FITS", 1)
+    matrix = spark.createDataFrame([(1, 2, 1.0)], "user_id long, product_id long, interaction double")
+    with pytest.raises(Asked) as found:
+        recommend.tune_recommender(matrix)
+    assert found.value.args == (spark.sparkContext.defaultParallelism,)
